@@ -1,0 +1,21 @@
+"""Joins whose broadcast side is size-checked first."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest side, in rows, that is broadcast to every executor. Dimension rows
+# are a handful of short columns, so this bounds the broadcast to a few MB.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
+
+    The count stops early: at most ``max_rows + 1`` rows are counted. Beyond
+    the bound the frame is returned unchanged, and the join falls back to a
+    shuffle join chosen by the optimizer.
+    """
+    small = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).first()["n"] <= max_rows
+    return F.broadcast(df) if small else df
