@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,12 +26,23 @@ def latest_snapshot_rows(bronze: DataFrame) -> DataFrame:
     order, so the choice is repeatable. No date filter: a channel missing from
     newer days keeps its older row.
     """
-    order = [F.col("load_date").desc(), F.col("rank").asc_nulls_first()]
-    order += [F.col(c).asc_nulls_first() for c in BRONZE_COLUMNS if c != "rank"]
+    order = [F.col(s.name).desc() if s.direction == "DESC" else F.col(s.name).asc_nulls_first()
+             for s in silver_order()]
     named = bronze.where(F.col("youtuber").isNotNull())
     return latest_per_key(named, [channel_key_text()], order)
 
 
+class SortKey(NamedTuple):
+    name: str
+    direction: str  # SQL spelling: "DESC" or "ASC NULLS FIRST"
+
+
+def silver_order() -> list[SortKey]:
+    """Order within a channel name: newest day, lowest rank, then every raw column."""
+    keys = [SortKey("load_date", "DESC"), SortKey("rank", "ASC NULLS FIRST")]
+    return keys + [SortKey(c, "ASC NULLS FIRST") for c in BRONZE_COLUMNS if c != "rank"]
+
+
 def to_silver(rows: DataFrame) -> DataFrame:
     """Project bronze rows into silver's names, order and types."""
     return rows.select(

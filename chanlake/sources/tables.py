@@ -29,7 +29,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     written here survive the loss of any executor. Each call returns a path no
     earlier run used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return f"{root.rstrip('/')}/chanlake/{purpose}-{uuid.uuid4().hex}"
