@@ -58,3 +58,19 @@ def checked_sum(c: Column | str) -> Column:
     total = F.try_sum(c)
     overflow = (F.count(c) > F.lit(0)) & total.isNull()
     return F.when(overflow, F.raise_error(F.lit("sum beyond 64 bits"))).otherwise(total)
+
+
+# Literal forms recognised when detecting a column's type from its text.
+INTEGER_LITERAL = r"^[+-]?[0-9]+$"
+NUMBER_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def is_integer_literal(c: Column | str) -> Column:
+    """True for text that is an integer literal within 64 bits (sign, digits)."""
+    c = _col(c)
+    return c.rlike(INTEGER_LITERAL) & c.try_cast("bigint").isNotNull()
+
+
+def is_number_literal(c: Column | str) -> Column:
+    """True for text that is a decimal or exponent number literal."""
+    return _col(c).rlike(NUMBER_LITERAL)

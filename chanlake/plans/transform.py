@@ -121,16 +121,16 @@ def build_gold_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the three dimensions as one task; returns a row count per table."""
     silver, folder = _silver(spark, tables_dir)
     dims = write_dims(silver, folder)
-    return _table_counts(spark, zip(("dim_channel", "dim_country", "dim_category"), dims))
+    return table_counts(zip(("dim_channel", "dim_country", "dim_category"), dims))
 
 
 def build_gold_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the three marts from fact and dimensions as one task; row counts."""
     marts = write_marts(build_gold(spark, read_bronze(spark, tables_dir)))
-    return _table_counts(spark, marts.items())
+    return table_counts(marts.items())
 
 
-def _table_counts(spark: SparkSession, tables) -> DataFrame:
+def table_counts(tables) -> DataFrame:
     """One row per written table: its name and row count (counted on executors)."""
     frames = [df.groupBy().count().selectExpr(f"'{name}' AS table_name", "count AS row_count")
               for name, df in tables]
@@ -211,4 +211,4 @@ def rebuild_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = [("stg_channel", t.silver), ("dim_channel", t.dim_channel),
                ("dim_country", t.dim_country), ("dim_category", t.dim_category),
                ("fact_channel_metrics", t.fact), *marts.items()]
-    return _table_counts(spark, written)
+    return table_counts(written)

@@ -113,29 +113,20 @@ def _field(by_name: Column, name: str) -> Column:
     return F.try_element_at(by_name, F.lit(name))
 
 
-def clean_records(parsed: DataFrame, keep_empty_files: bool = False) -> DataFrame:
-    """Cleaned records, wide: file keys, record_index, 25 text columns, notes, load_date.
+def clean_records(parsed: DataFrame) -> DataFrame:
+    """Cleaned data records, wide: file keys, record_index, 25 text columns, notes, load_date.
 
     Headers are normalised per file; a column the file lacks is NULL. Each cell
     is NULL when empty, blank or a missing-value token, and otherwise kept
     verbatim. ``load_date`` is the delivery's snapshot_date; a load_date
-    column in the file is not kept. With ``keep_empty_files`` a header-only
-    file contributes one row with NULL record_index and cells, so that writers
-    partitioned by day still see its day.
+    column in the file is not kept. Header-only files give no rows.
     """
-    is_record = F.col("record_index") > 0
-    if keep_empty_files:
-        rows = parsed.where(is_record | (F.col("n_records") == 0))
-    else:
-        rows = parsed.where(is_record)
     by_name = F.map_from_arrays(header_names(), F.col("fields"))
-    keep = (lambda c: F.when(is_record, c)) if keep_empty_files else (lambda c: c)
-    cleaned = [keep(clean_cell(_field(by_name, c))).alias(c) for c in BRONZE_COLUMNS]
-    return rows.select(
-        "file_id", "file_name", "arrived_at",
-        keep(F.col("record_index")).alias("record_index"),
+    cleaned = [clean_cell(_field(by_name, c)).alias(c) for c in BRONZE_COLUMNS]
+    return data_records(parsed).select(
+        "file_id", "file_name", "arrived_at", "record_index",
         *cleaned,
-        keep(clean_cell(_field(by_name, NOTES))).alias(NOTES),
+        clean_cell(_field(by_name, NOTES)).alias(NOTES),
         F.col("snapshot_date").alias(LOAD_DATE),
     )
 

@@ -51,8 +51,32 @@ def write_partitioned(df: DataFrame, path: str, column: str = LOAD_DATE) -> Data
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def days_with_rows(df: DataFrame, column: str = LOAD_DATE) -> set[date]:
+    """The distinct days of ``column`` in ``df``: one small aggregate, days only."""
+    return {r[0] for r in df.select(column).distinct().collect()}
+
+
+def guard_days(df: DataFrame, days: Iterable[date]) -> DataFrame:
+    """``df`` unchanged, except that a row dated outside ``days`` fails the job."""
+    day_values = [F.lit(d).cast("date") for d in sorted(set(days))]
+    return df.withColumn(
+        LOAD_DATE,
+        F.when(F.col(LOAD_DATE).isin(*day_values), F.col(LOAD_DATE)).otherwise(
+            F.raise_error(F.concat(F.lit("row dated outside the target days: "),
+                                   F.col(LOAD_DATE).cast("string")))
+        ),
+    )
+
+
+def write_dynamic(df: DataFrame, path: str, partition_by: tuple[str, ...], fmt: str = "parquet",
+                  options: dict[str, str] | None = None) -> None:
+    """Overwrite only the partitions that ``df`` has rows for; others stay."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .options(**(options or {})).partitionBy(*partition_by).format(fmt).save(path))
+
+
 def overwrite_days(df: DataFrame, path: str, days: Iterable[date]) -> None:
-    """Replace the ``load_date`` partitions ``days`` of the table at ``path``.
+    """Replace the ``load_date`` partitions ``days`` of the Parquet table at ``path``.
 
     Days with rows are replaced by one dynamic-overwrite write, which leaves
     every other partition untouched. A target day without rows is emptied by
@@ -62,23 +86,21 @@ def overwrite_days(df: DataFrame, path: str, days: Iterable[date]) -> None:
     days = sorted(set(days))
     if not days:
         return
-    day_values = [F.lit(d).cast("date") for d in days]
-    guarded = df.withColumn(
-        LOAD_DATE,
-        F.when(F.col(LOAD_DATE).isin(*day_values), F.col(LOAD_DATE)).otherwise(
-            F.raise_error(F.concat(F.lit("row dated outside the target days: "),
-                                   F.col(LOAD_DATE).cast("string")))
-        ),
-    )
-    (guarded.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(LOAD_DATE).parquet(path))
-    spark = df.sparkSession
-    written = {
-        r[0] for r in spark.read.parquet(path)
-        .where(F.col(LOAD_DATE).isin(*day_values))
-        .select(LOAD_DATE).distinct().collect()
-    }
-    empty = spark.createDataFrame([], df.drop(LOAD_DATE).schema)
+    guarded = guard_days(df, days)
+    present = days_with_rows(guarded)
+    write_dynamic(guarded, path, (LOAD_DATE,))
+    empty = df.sparkSession.createDataFrame([], df.drop(LOAD_DATE).schema)
     for day in days:
-        if day not in written:
-            empty.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{LOAD_DATE}={day.isoformat()}")
+        if day not in present:
+            empty.write.mode("overwrite").parquet(
+                f"{path.rstrip('/')}/{LOAD_DATE}={day.isoformat()}")
+
+
+def read_days(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:
+    """Rows of a day-partitioned table with ``first <= load_date <= last``.
+
+    The bounds are a partition filter, so only the folders in range are listed
+    and read.
+    """
+    return spark.read.parquet(path).where(
+        F.col(LOAD_DATE).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
