@@ -26,6 +26,7 @@ from chanlake.plans import transform
 from chanlake.schemas import BRONZE_COLUMNS, LOADED_BRONZE_TYPES, LOAD_DATE, NOTES, ddl
 from chanlake.sources import deliveries as dv
 from chanlake.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_csv, write_csv
+from chanlake.streaming import deliveries_stream
 from chanlake.sources.tables import (
     guard_days,
     overwrite_days,
@@ -337,3 +338,19 @@ def run_daily_refresh(spark: SparkSession, tables_dir: str, day: date | None = N
         day = files.agg(F.max("snapshot_date")).first()[0]
     folder, path = _stored_history(spark, tables_dir, "daily")
     return daily_refresh(spark, files, path, folder, day)
+
+
+# Streaming.
+
+def ingest_new_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every delivery of ``source_files`` into a fresh bronze table; read it back.
+
+    The stream stops once all present deliveries are processed; started again
+    with the same folder it would resume from its checkpoint.
+    """
+    folder = work_folder(spark, "stream")
+    bronze_path = f"{folder}/{BRONZE}"
+    deliveries_stream.ingest_available(
+        spark, tables_dir, bronze_path, f"{folder}/state", f"{folder}/checkpoint",
+        file_glob=f"{SOURCE_FILES}.parquet")
+    return read_bronze_table(spark, bronze_path)
