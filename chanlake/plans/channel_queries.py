@@ -205,8 +205,9 @@ def sort_multi_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sort_desc_nulls_last(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver names by subscribers, most first, NULL last; ties by name, so reruns agree."""
     return _silver(spark, tables_dir).select("channel_name", "subscribers").orderBy(
-        F.col("subscribers").desc_nulls_last())
+        F.col("subscribers").desc_nulls_last(), F.col("channel_name").asc_nulls_first())
 
 
 def top_k(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -31,6 +31,9 @@ CASES = [
     ("report_top_channels", transform.report_top_channels, ref.REPORT_TOP_CHANNELS_SQL, True),
     ("report_subs_per_capita", transform.report_subs_per_capita,
      ref.REPORT_SUBS_PER_CAPITA_SQL, True),
+    ("report_views_per_upload", transform.report_views_per_upload,
+     ref.REPORT_VIEWS_PER_UPLOAD_SQL, True),
+    ("sort_desc_nulls_last", cq.sort_desc_nulls_last, ref.SORT_DESC_NULLS_LAST_SQL, True),
     ("join_on", transform.join_on, ref.JOIN_ON_SQL, False),
     ("join_using", transform.join_using, ref.JOIN_USING_SQL, False),
     ("group_by", cq.group_by, ref.GROUP_BY_SQL, False),
