@@ -64,6 +64,10 @@ CASES = [
     ("fn_round", cq.fn_round, ref.FN_ROUND_SQL, False),
     ("surrogate_key", cq.surrogate_key_query, ref.SURROGATE_KEY_SQL, False),
     ("null_safe_key", cq.null_safe_key_query, ref.NULL_SAFE_KEY_SQL, False),
+    ("project_rename", cq.project_rename, ref.PROJECT_RENAME_SQL, False),
+    ("build_gold_dims", transform.build_gold_dims, ref.BUILD_GOLD_DIMS_SQL, False),
+    ("build_gold_marts", transform.build_gold_marts, ref.BUILD_GOLD_MARTS_SQL, False),
+    ("rebuild_from_bronze", transform.rebuild_from_bronze, ref.REBUILD_FROM_BRONZE_SQL, False),
     ("table_scan", ingest.table_scan, ref.TABLE_SCAN_SQL, False),
     ("bronze_days_scan", ingest.bronze_days_scan, ref.BRONZE_DAYS_SCAN_SQL, False),
 ]
@@ -102,3 +106,22 @@ def _first_difference(got, want) -> str:
         if a != b:
             return f"spark {a}\nduckdb {b}"
     return "row counts differ"
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_row_number_numbers_each_day_by_subscribers(spark, request, folder):
+    tables_dir = request.getfixturevalue(folder)
+    got = cq.row_number(spark, tables_dir)
+    assert got.columns == ["load_date", "youtuber", "subscribers", "rn"]
+    by_day: dict = {}
+    for r in got.collect():
+        by_day.setdefault(r["load_date"], []).append(r)
+    bronze = spark.read.parquet(f"{tables_dir}/channel_snapshots.parquet")
+    assert sum(map(len, by_day.values())) == bronze.count()
+    for rows in by_day.values():
+        rows.sort(key=lambda r: r["rn"])
+        assert [r["rn"] for r in rows] == list(range(1, len(rows) + 1))
+        subs = [r["subscribers"] for r in rows]
+        known = [s for s in subs if s is not None]
+        assert subs == known + [None] * (len(subs) - len(known))
+        assert known == sorted(known, reverse=True)
