@@ -95,7 +95,8 @@ def blank_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_load_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each data record's load_date: its delivery's snapshot day."""
-    cleaned = dv.clean_records(dv.parse_files(read_source_files(spark, tables_dir)))
+    files = read_source_files(spark, tables_dir)
+    cleaned = dv.clean_records(dv.parse_files(files), files)
     return cleaned.select("file_id", "record_index", LOAD_DATE)
 
 
@@ -115,7 +116,7 @@ def write_cleaned(files: DataFrame, folder: str) -> DataFrame:
     Returns the cleaned files read back: file_id, record_index, the 25 bronze
     columns and notes as text, load_date.
     """
-    cleaned = dv.clean_records(dv.parse_files(files)).select(
+    cleaned = dv.clean_records(dv.parse_files(files), files).select(
         "file_id", *LANDED_COLUMNS, LOAD_DATE)
     path = f"{folder}/cleaned"
     write_csv(cleaned, path, partition_by=["file_id"])
@@ -140,7 +141,7 @@ def land_days(files: DataFrame, landing_root: str, days: list[date]) -> None:
     day_values = [F.lit(d).cast("date") for d in days]
     current = dv.current_deliveries(files.where(F.col("snapshot_date").isin(*day_values)))
     parsed = dv.parse_files(current)
-    cleaned = dv.clean_records(parsed).select("file_name", *LANDED_COLUMNS, LOAD_DATE)
+    cleaned = dv.clean_records(parsed, current).select("file_name", *LANDED_COLUMNS, LOAD_DATE)
     write_dynamic(guard_days(cleaned, days), landing_root, (LOAD_DATE, "file_name"),
                   fmt="csv", options=CSV_WRITE_OPTIONS)
     header_only = (dv.header_rows(parsed).where(F.col("n_records") == 0)
@@ -193,7 +194,8 @@ def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def typed_current_records(files: DataFrame) -> DataFrame:
     """Bronze rows straight from deliveries: current files, cleaned and typed."""
-    cleaned = dv.clean_records(dv.parse_files(dv.current_deliveries(files)))
+    current = dv.current_deliveries(files)
+    cleaned = dv.clean_records(dv.parse_files(current), current)
     return dv.type_bronze(cleaned)
 
 

@@ -99,6 +99,30 @@ def parse_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 yield from _batches(keys, key_types, header, records)
 
 
+def parse_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The header line of each delivered file (file_id, encoding, content).
+
+    Only the first CSV record of each file is read, so this costs a fraction of
+    a full split; a file without a header line gives no row.
+    """
+    for batch in batches:
+        ids = batch.column("file_id").to_pylist()
+        encodings = batch.column("encoding").to_pylist()
+        contents = batch.column("content")
+        out_ids, headers = [], []
+        for i in range(batch.num_rows):
+            text = contents[i].as_py().decode(_codec(encodings[i]))
+            reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
+                                doublequote=True, strict=True)
+            header = next(reader, None)
+            if header is not None:
+                out_ids.append(ids[i])
+                headers.append(header)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(out_ids, batch.schema.field("file_id").type),
+             pa.array(headers, pa.list_(pa.string()))], names=["file_id", "header"])
+
+
 def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Split every ``.csv`` member of each zip archive (archive_id, content)
     into its header and records; other members, such as a README, are skipped."""

@@ -11,7 +11,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.functions import clean_cell, normalize_name, to_double, to_int64
+from chanlake.functions import clean_cell, normalize_name, normalize_names, to_double, to_int64
 from chanlake.operators.joins import broadcast_if_small
 from chanlake.operators.ranking import latest_per_key
 from chanlake.schemas import BRONZE_COLUMNS, BRONZE_TYPES, LOAD_DATE, NOTES
@@ -20,6 +20,11 @@ from chanlake.sources import csv_records
 # The splitter travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(csv_records)
 
+# Largest number of files whose normalised header names are broadcast to the
+# tasks cleaning their records (a few hundred bytes per file); with more files
+# the names are computed on each record instead, which needs no shuffle.
+HEADER_NAMES_BROADCAST_MAX = 50_000
+
 # Largest number of current deliveries whose ids are broadcast to pick them out
 # of the raw table; beyond it the pick is a shuffle semi-join.
 CURRENT_IDS_BROADCAST_MAX = 1_000_000
@@ -45,17 +50,55 @@ def current_deliveries(files: DataFrame) -> DataFrame:
     return files.join(broadcast_if_small(chosen, CURRENT_IDS_BROADCAST_MAX), "file_id", "left_semi")
 
 
+def spread_files(files: DataFrame, key: str) -> DataFrame:
+    """``files`` over at least as many partitions as the cluster has task slots.
+
+    Splitting a file is the costly step and runs one task per partition. A
+    scan of a few large Parquet files yields few partitions, so the rows (one
+    per file) are then hashed on ``key`` into ``defaultParallelism``
+    partitions; a scan that is already wide is left as it is, with no shuffle.
+    """
+    slots = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() >= slots:
+        return files
+    return files.repartition(slots, key)
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Header and records of every delivered file (see ``csv_records``)."""
     cols = files.select("file_id", "snapshot_date", "file_name", "arrived_at",
                         "encoding", "content")
-    return cols.mapInArrow(csv_records.parse_deliveries, PARSED_DDL)
+    return spread_files(cols, "file_id").mapInArrow(csv_records.parse_deliveries, PARSED_DDL)
+
+
+def file_header_names(files: DataFrame) -> DataFrame:
+    """file_id and normalised header names of each delivery, one row per file.
+
+    Reads only each file's header line; two raw names giving one name fail.
+    """
+    heads = spread_files(files.select("file_id", "encoding", "content"), "file_id").mapInArrow(
+        csv_records.parse_headers, "file_id bigint, header array<string>")
+    return heads.select("file_id", header_names().alias("__names"))
+
+
+def with_header_names(parsed: DataFrame, files: DataFrame) -> DataFrame:
+    """``parsed`` records with their file's normalised names in ``__names``.
+
+    Names are computed once per file and broadcast when the number of files
+    (counted on the metadata column alone) is within
+    ``HEADER_NAMES_BROADCAST_MAX``; otherwise each record computes them.
+    """
+    n_files = files.select("file_id").limit(HEADER_NAMES_BROADCAST_MAX + 1).count()
+    if n_files > HEADER_NAMES_BROADCAST_MAX:
+        return parsed.withColumn("__names", header_names())
+    return parsed.join(F.broadcast(file_header_names(files)), "file_id")
 
 
 def parse_archives(archives: DataFrame) -> DataFrame:
     """Header and records of every CSV member of every zip archive."""
     cols = archives.select("archive_id", "content")
-    return cols.mapInArrow(csv_records.parse_archives, ARCHIVE_PARSED_DDL)
+    return spread_files(cols, "archive_id").mapInArrow(csv_records.parse_archives,
+                                                       ARCHIVE_PARSED_DDL)
 
 
 def header_rows(parsed: DataFrame) -> DataFrame:
@@ -80,7 +123,7 @@ def header_names(file_key: Column | str = "file_id") -> Column:
     The duplicate test is a hash set per row; only a failing row builds the
     message naming the colliding headers.
     """
-    names = F.transform("header", normalize_name)
+    names = normalize_names("header")
     clashing = F.filter(
         F.col("header"),
         lambda h: F.size(F.filter(F.col("header"),
@@ -113,20 +156,32 @@ def _field(by_name: Column, name: str) -> Column:
     return F.try_element_at(by_name, F.lit(name))
 
 
-def clean_records(parsed: DataFrame) -> DataFrame:
+def clean_records(parsed: DataFrame, files: DataFrame | None = None) -> DataFrame:
     """Cleaned data records, wide: file keys, record_index, 25 text columns, notes, load_date.
 
     Headers are normalised per file; a column the file lacks is NULL. Each cell
     is NULL when empty, blank or a missing-value token, and otherwise kept
     verbatim. ``load_date`` is the delivery's snapshot_date; a load_date
-    column in the file is not kept. Header-only files give no rows.
+    column in the file is not kept. Header-only files give no rows. ``files``,
+    the deliveries ``parsed`` came from, lets the names be computed once per
+    file (see ``with_header_names``).
     """
-    by_name = F.map_from_arrays(header_names(), F.col("fields"))
-    cleaned = [clean_cell(_field(by_name, c)).alias(c) for c in BRONZE_COLUMNS]
-    return data_records(parsed).select(
+    records = data_records(parsed)
+    named = (with_header_names(records, files) if files is not None
+             else records.withColumn("__names", header_names()))
+    # The name-to-field map, and then each field, is computed once per record
+    # in its own projection; Catalyst keeps such non-trivial expressions there
+    # instead of inlining them into every use.
+    mapped = named.select(
+        "file_id", "file_name", "arrived_at", "record_index", "snapshot_date",
+        F.map_from_arrays(F.col("__names"), F.col("fields")).alias("__by_name"))
+    wanted = [*BRONZE_COLUMNS, NOTES]
+    fields = mapped.select(
+        "file_id", "file_name", "arrived_at", "record_index", "snapshot_date",
+        *[_field(F.col("__by_name"), c).alias(c) for c in wanted])
+    return fields.select(
         "file_id", "file_name", "arrived_at", "record_index",
-        *cleaned,
-        clean_cell(_field(by_name, NOTES)).alias(NOTES),
+        *[clean_cell(c).alias(c) for c in wanted],
         F.col("snapshot_date").alias(LOAD_DATE),
     )
 

@@ -78,18 +78,24 @@ def write_dynamic(df: DataFrame, path: str, partition_by: tuple[str, ...], fmt:
 def overwrite_days(df: DataFrame, path: str, days: Iterable[date]) -> None:
     """Replace the ``load_date`` partitions ``days`` of the Parquet table at ``path``.
 
-    Days with rows are replaced by one dynamic-overwrite write, which leaves
-    every other partition untouched. A target day without rows is emptied by
-    writing an empty frame straight into its folder. A row dated outside the
-    target days fails the write.
+    ``df`` is computed once, into a staging table partitioned by day under the
+    session's shared work folder; a row dated outside the target days fails
+    that write, before the table is touched. Staged days replace their
+    partitions in one dynamic-overwrite copy, which leaves every other
+    partition as it was. A target day without staged rows is emptied by writing
+    an empty frame straight into its folder.
     """
     days = sorted(set(days))
     if not days:
         return
-    guarded = guard_days(df, days)
-    present = days_with_rows(guarded)
-    write_dynamic(guarded, path, (LOAD_DATE,))
-    empty = df.sparkSession.createDataFrame([], df.drop(LOAD_DATE).schema)
+    spark = df.sparkSession
+    staging = f"{work_folder(spark, 'staging')}/{LOAD_DATE}_parts"
+    guard_days(df, days).write.mode("overwrite").partitionBy(LOAD_DATE).parquet(staging)
+    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
+    present = days_with_rows(staged)
+    if present:
+        write_dynamic(staged, path, (LOAD_DATE,))
+    empty = spark.createDataFrame([], df.drop(LOAD_DATE).schema)
     for day in days:
         if day not in present:
             empty.write.mode("overwrite").parquet(

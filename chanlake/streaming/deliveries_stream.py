@@ -47,7 +47,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str, bronze_path: s
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         write_dynamic(batch.select(*DELIVERY_META, tag), f"{state_dir}/deliveries",
                       ("batch_id",))
-        cleaned = dv.clean_records(dv.parse_files(batch)).select("*", tag)
+        cleaned = dv.clean_records(dv.parse_files(batch), batch).select("*", tag)
         write_dynamic(cleaned, f"{state_dir}/records", (LOAD_DATE, "batch_id"))
     finally:
         batch.unpersist()
