@@ -144,7 +144,8 @@ def land_days(files: DataFrame, landing_root: str, days: list[date]) -> None:
     cleaned = dv.clean_records(parsed, current).select("file_name", *LANDED_COLUMNS, LOAD_DATE)
     write_dynamic(guard_days(cleaned, days), landing_root, (LOAD_DATE, "file_name"),
                   fmt="csv", options=CSV_WRITE_OPTIONS)
-    header_only = (dv.header_rows(parsed).where(F.col("n_records") == 0)
+    header_only = (dv.file_headers(current).where(~F.col("has_records"))
+                   .join(current.select("file_id", "snapshot_date", "file_name"), "file_id")
                    .select("snapshot_date", "file_name").collect())
     if header_only:
         spark = files.sparkSession
@@ -286,8 +287,9 @@ def load_autodetect(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = delivery_days(files)
     land_days(files, root, days)
     current = dv.current_deliveries(files)
-    heads = dv.header_rows(dv.parse_files(current)).select(
-        F.col("snapshot_date").alias(LOAD_DATE), F.explode(dv.header_names()).alias("column_name"))
+    heads = dv.file_header_names(current).join(
+        current.select("file_id", F.col("snapshot_date").alias(LOAD_DATE)), "file_id").select(
+        LOAD_DATE, F.explode("__names").alias("column_name"))
     present = heads.where(F.col("column_name").isin(*CLEANED_TEXT)).distinct()
     return detected_types(read_landing(spark, root), present)
 

@@ -100,27 +100,32 @@ def parse_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def parse_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The header line of each delivered file (file_id, encoding, content).
+    """The header line of each delivered file (file_id, encoding, content), and
+    whether any data record follows it.
 
-    Only the first CSV record of each file is read, so this costs a fraction of
-    a full split; a file without a header line gives no row.
+    Reading stops at the first data record, so this costs a fraction of a full
+    split; a file without a header line gives no row.
     """
     for batch in batches:
         ids = batch.column("file_id").to_pylist()
         encodings = batch.column("encoding").to_pylist()
         contents = batch.column("content")
-        out_ids, headers = [], []
+        out_ids, headers, has_records = [], [], []
         for i in range(batch.num_rows):
             text = contents[i].as_py().decode(_codec(encodings[i]))
             reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
                                 doublequote=True, strict=True)
             header = next(reader, None)
-            if header is not None:
-                out_ids.append(ids[i])
-                headers.append(header)
+            if header is None:
+                continue
+            out_ids.append(ids[i])
+            headers.append(header)
+            has_records.append(any(True for row in reader if row))
         yield pa.RecordBatch.from_arrays(
             [pa.array(out_ids, batch.schema.field("file_id").type),
-             pa.array(headers, pa.list_(pa.string()))], names=["file_id", "header"])
+             pa.array(headers, pa.list_(pa.string())),
+             pa.array(has_records, pa.bool_())],
+            names=["file_id", "header", "has_records"])
 
 
 def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

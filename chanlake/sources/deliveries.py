@@ -71,14 +71,19 @@ def parse_files(files: DataFrame) -> DataFrame:
     return spread_files(cols, "file_id").mapInArrow(csv_records.parse_deliveries, PARSED_DDL)
 
 
-def file_header_names(files: DataFrame) -> DataFrame:
-    """file_id and normalised header names of each delivery, one row per file.
+def file_headers(files: DataFrame) -> DataFrame:
+    """file_id, raw header and ``has_records`` of each delivery, one row per file.
 
-    Reads only each file's header line; two raw names giving one name fail.
+    Reads each file only up to its first data record.
     """
-    heads = spread_files(files.select("file_id", "encoding", "content"), "file_id").mapInArrow(
-        csv_records.parse_headers, "file_id bigint, header array<string>")
-    return heads.select("file_id", header_names().alias("__names"))
+    return spread_files(files.select("file_id", "encoding", "content"), "file_id").mapInArrow(
+        csv_records.parse_headers, "file_id bigint, header array<string>, has_records boolean")
+
+
+def file_header_names(files: DataFrame) -> DataFrame:
+    """file_id and normalised header names of each delivery; two raw names
+    giving one name fail."""
+    return file_headers(files).select("file_id", header_names().alias("__names"))
 
 
 def with_header_names(parsed: DataFrame, files: DataFrame) -> DataFrame:
