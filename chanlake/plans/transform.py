@@ -144,6 +144,21 @@ def _gold(spark: SparkSession, tables_dir: str) -> GoldTables:
     return build_gold(spark, read_bronze(spark, tables_dir))
 
 
+GOLD_BUILDERS = {
+    "dim_channel": gold.dim_channel,
+    "dim_country": gold.dim_country,
+    "dim_category": gold.dim_category,
+    "fact_channel_metrics": gold.fact_channel_metrics,
+}
+
+
+def _some_gold(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Silver, then only the named gold tables, each stored and read back."""
+    silver, folder = _silver(spark, tables_dir)
+    return {name: replace_table(GOLD_BUILDERS[name](silver), f"{folder}/gold/{name}")
+            for name in names}
+
+
 def mart_top_channels_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _gold(spark, tables_dir)
     mart = gold.mart_top_channels_by_country(t.fact, t.dim_channel, t.dim_country, t.dim_category)
@@ -151,15 +166,15 @@ def mart_top_channels_by_country(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def mart_country_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _gold(spark, tables_dir)
-    mart = gold.mart_country_performance(t.fact, t.dim_country)
-    return replace_table(mart, f"{t.folder}/gold/mart_country_performance")
+    t = _some_gold(spark, tables_dir, "fact_channel_metrics", "dim_country")
+    mart = gold.mart_country_performance(t["fact_channel_metrics"], t["dim_country"])
+    return replace_table(mart, f"{work_folder(spark, 'gold')}/gold/mart_country_performance")
 
 
 def mart_category_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    t = _gold(spark, tables_dir)
-    mart = gold.mart_category_performance(t.fact, t.dim_category)
-    return replace_table(mart, f"{t.folder}/gold/mart_category_performance")
+    t = _some_gold(spark, tables_dir, "fact_channel_metrics", "dim_category")
+    mart = gold.mart_category_performance(t["fact_channel_metrics"], t["dim_category"])
+    return replace_table(mart, f"{work_folder(spark, 'gold')}/gold/mart_category_performance")
 
 
 def report_top_channels(spark: SparkSession, tables_dir: str,
@@ -178,8 +193,8 @@ def report_views_per_upload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_on(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact joined to dim_channel on channel_key (inner)."""
-    t = _gold(spark, tables_dir)
-    f, d = t.fact, t.dim_channel
+    t = _some_gold(spark, tables_dir, "fact_channel_metrics", "dim_channel")
+    f, d = t["fact_channel_metrics"], t["dim_channel"]
     return f.join(d, f["channel_key"] == d["channel_key"], "inner").select(
         d["channel_name"], d["channel_title"], f["load_date"], f["subscribers"],
         f["video_views"])
@@ -187,10 +202,10 @@ def join_on(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_using(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact joined to dim_country on the shared country_key, emitted once."""
-    t = _gold(spark, tables_dir)
-    countries = broadcast_if_small(t.dim_country.select("country_key", "country",
-                                                             "population"))
-    return t.fact.select("country_key", "subscribers", "video_views").join(
+    t = _some_gold(spark, tables_dir, "fact_channel_metrics", "dim_country")
+    countries = broadcast_if_small(t["dim_country"].select("country_key", "country",
+                                                            "population"))
+    return t["fact_channel_metrics"].select("country_key", "subscribers", "video_views").join(
         countries, "country_key").select("country_key", "country", "population",
                                          "subscribers", "video_views")
 
