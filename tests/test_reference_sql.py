@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 from chanlake.plans import channel_queries as cq
-from chanlake.plans import ingest, transform
+from chanlake.plans import history, ingest, transform
 from chanlake.plans import reference_sql as ref
 
 from conftest import _norm, same_rows, sort_key
@@ -68,6 +68,8 @@ CASES = [
     ("build_gold_dims", transform.build_gold_dims, ref.BUILD_GOLD_DIMS_SQL, False),
     ("build_gold_marts", transform.build_gold_marts, ref.BUILD_GOLD_MARTS_SQL, False),
     ("rebuild_from_bronze", transform.rebuild_from_bronze, ref.REBUILD_FROM_BRONZE_SQL, False),
+    ("country_daily_totals", history.country_daily_totals, ref.COUNTRY_DAILY_TOTALS_SQL, False),
+    ("channel_growth", history.channel_growth, ref.CHANNEL_GROWTH_SQL, False),
     ("table_scan", ingest.table_scan, ref.TABLE_SCAN_SQL, False),
     ("bronze_days_scan", ingest.bronze_days_scan, ref.BRONZE_DAYS_SCAN_SQL, False),
 ]
