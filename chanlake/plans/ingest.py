@@ -64,6 +64,11 @@ def delivery_days(files: DataFrame) -> list[date]:
     return sorted(r[0] for r in files.select("snapshot_date").distinct().collect())
 
 
+def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per snapshot day, how many deliveries came, how many late or replaced."""
+    return dv.delivery_summary(read_source_files(spark, tables_dir))
+
+
 # Raw scans and cell-level cleaning.
 
 def raw_cells(files: DataFrame) -> DataFrame:

@@ -50,6 +50,22 @@ def current_deliveries(files: DataFrame) -> DataFrame:
     return files.join(broadcast_if_small(chosen, CURRENT_IDS_BROADCAST_MAX), "file_id", "left_semi")
 
 
+def delivery_summary(files: DataFrame) -> DataFrame:
+    """Per snapshot day: deliveries, distinct file names, late and superseded deliveries.
+
+    A delivery is late when it arrived on a later day than the one it belongs
+    to, and superseded when a later delivery of the same file name replaced
+    it. Only metadata columns are read; file contents stay on storage.
+    """
+    late = F.col("arrived_at") >= F.to_timestamp(F.date_add("snapshot_date", 1))
+    return files.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.count_distinct("file_name").alias("file_names"),
+        F.count(F.when(late, 1)).alias("late_deliveries"),
+        F.max("arrived_at").alias("last_arrival"),
+    ).withColumn("superseded_deliveries", F.col("deliveries") - F.col("file_names"))
+
+
 def spread_files(files: DataFrame, key: str) -> DataFrame:
     """``files`` over at least as many partitions as the cluster has task slots.
 

@@ -70,6 +70,7 @@ CASES = [
     ("rebuild_from_bronze", transform.rebuild_from_bronze, ref.REBUILD_FROM_BRONZE_SQL, False),
     ("country_daily_totals", history.country_daily_totals, ref.COUNTRY_DAILY_TOTALS_SQL, False),
     ("channel_growth", history.channel_growth, ref.CHANNEL_GROWTH_SQL, False),
+    ("delivery_summary", ingest.delivery_summary, ref.DELIVERY_SUMMARY_SQL, False),
     ("table_scan", ingest.table_scan, ref.TABLE_SCAN_SQL, False),
     ("bronze_days_scan", ingest.bronze_days_scan, ref.BRONZE_DAYS_SCAN_SQL, False),
 ]
@@ -78,8 +79,9 @@ CASES = [
 def duck_rows(tables_dir: str, sql: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    con.execute(f"CREATE VIEW channel_snapshots AS SELECT * FROM "
-                f"read_parquet('{tables_dir}/channel_snapshots.parquet')")
+    for table in ("channel_snapshots", "source_files"):
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM "
+                    f"read_parquet('{tables_dir}/{table}.parquet')")
     rows = con.execute(sql).fetchall()
     con.close()
     return [tuple(_norm(v) for v in r) for r in rows]
