@@ -23,7 +23,8 @@ from chanlake.functions import (
     to_int64,
     trim_whitespace,
 )
-from chanlake.operators.ranking import number_rows, top_n_per_group as keep_top_n
+from chanlake.operators.ranking import number_rows_by_range
+from chanlake.operators.ranking import top_n_per_group as keep_top_n
 from chanlake.operators.silver import (
     channel_key_text,
     latest_snapshot_rows,
@@ -33,6 +34,7 @@ from chanlake.operators.silver import (
 from chanlake.operators.silver import stg_channel as silver_rows
 from chanlake.plans.transform import read_bronze
 from chanlake.schemas import BRONZE_COLUMNS, LOAD_DATE, SILVER_COLUMNS
+from chanlake.sources.tables import work_folder
 
 DEFAULT_COUNTRIES = ("United States", "India", "Brazil")
 
@@ -178,9 +180,14 @@ def null_safe_key_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Windows.
 
 def row_number(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows numbered within each load day by subscribers, most first, NULL last."""
+    """Rows numbered within each load day by subscribers, most first, NULL last.
+
+    A day can hold a large share of the history, so the numbering is spread
+    over range partitions rather than one window task per day.
+    """
     bronze = _bronze(spark, tables_dir).select(LOAD_DATE, "youtuber", "subscribers")
-    return number_rows(bronze, [LOAD_DATE], [F.col("subscribers").desc_nulls_last()], "rn")
+    return number_rows_by_range(bronze, LOAD_DATE, [F.col("subscribers").desc_nulls_last()],
+                                "rn", work_folder(spark, "row_number"))
 
 
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
