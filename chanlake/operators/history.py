@@ -17,18 +17,16 @@ from chanlake.operators.silver import channel_key_text, silver_order
 from chanlake.schemas import LOAD_DATE
 
 
-def daily_channel_rows(bronze: DataFrame, by_channel: bool = False) -> DataFrame:
+def daily_channel_rows(bronze: DataFrame) -> DataFrame:
     """One bronze row per (load_date, normalised channel name), plus ``channel``.
 
     Rows without a name are dropped; within a day the lowest rank wins (NULL
-    first), then the raw columns in source order. With ``by_channel`` the rows
-    are first hashed on the channel alone, so a later window over each
-    channel's days reuses that one shuffle.
+    first), then the raw columns in source order. The first-row filter lets
+    each map task send at most one row per (day, channel), so even a name
+    repeated across a large share of the rows shuffles little.
     """
     order = [F.col(s.name).asc_nulls_first() for s in silver_order() if s.name != LOAD_DATE]
     named = bronze.where(F.col("youtuber").isNotNull()).withColumn("channel", channel_key_text())
-    if by_channel:
-        named = named.repartition("channel")
     return latest_per_key(named, [LOAD_DATE, "channel"], order)
 
 
@@ -48,10 +46,11 @@ def channel_growth(bronze: DataFrame) -> DataFrame:
 
     ``prev_load_date`` is the channel's previous day in the history (NULL on
     its first day); the changes are NULL there or when either value is NULL.
-    The window is partitioned by channel, whose rows number at most one per
-    day, so no partition grows with the size of a country or a day.
+    The window is partitioned by channel after the daily dedupe, when a
+    channel has at most one row per day, so no partition grows with the size
+    of a country, a day or a much-repeated name.
     """
-    daily = daily_channel_rows(bronze, by_channel=True).select(
+    daily = daily_channel_rows(bronze).select(
         "channel", LOAD_DATE, "subscribers", "video_views")
     w = Window.partitionBy("channel").orderBy(LOAD_DATE)
     return daily.select(
