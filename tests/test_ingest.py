@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter
 
 import pytest
 
 from chanlake.plans import ingest, transform
-from conftest import rows_of, same_rows
+from conftest import _norm, rows_of, same_rows
 
 import raw_files as rf
 
@@ -26,12 +27,8 @@ def tables(request, spark):
 
 
 def _bag(rows):
-    return Counter(rows_of_tuples(rows))
-
-
-def rows_of_tuples(rows):
-    from conftest import _norm
-    return [tuple(_norm(v) for v in r) for r in rows]
+    """Rows as a multiset, floats rounded as in the other comparisons."""
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
 
 
 def test_csv_scan(spark, tables):
@@ -139,7 +136,6 @@ def _expected_types(files):
 
 
 def _detect(values):
-    import re
     if not values:
         return "string"
     if all(re.fullmatch(r"[+-]?[0-9]+", v) and -2**63 <= int(v) < 2**63 for v in values):
