@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 from collections.abc import Iterable
 from datetime import date
@@ -27,11 +29,16 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
     ``spark.checkpoint.dir`` names storage every executor shares, so tables
     written here survive the loss of any executor. Each call returns a path no
-    earlier run used.
+    earlier run used. Only a session whose executors are threads of the driver
+    gets a new temporary folder when the setting is missing.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="chanlake-"))
+        root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/chanlake/{purpose}-{uuid.uuid4().hex}"
 
 
