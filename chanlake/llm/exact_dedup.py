@@ -22,9 +22,8 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from chanlake.llm.stored import stored
+from chanlake.llm.stored import map_rows, stored
 from chanlake.sources.tables import read_table
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -140,10 +139,7 @@ def group_copies(docs: DataFrame, text: str = "text", key: str = "doc_id",
     of fully equal rows exactly one stays. Null text counts as empty, and empty texts
     are equal to each other. An empty table gives empty results.
     """
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    schema = T.StructType([*whole.schema.fields,
-                           *T.StructType.fromDDL(LEADER_DDL).fields])
-    rows = stored(whole.mapInArrow(_batch_tables(text, key), schema), "exact-rows")
+    rows = stored(map_rows(docs, _batch_tables(text, key), LEADER_DDL), "exact-rows")
     content = F.coalesce(F.col("doc").getField(text), F.lit(""))
     leaders = rows.where("row = leader").select(
         "row", "hash", "chars", "copies", F.col("doc").getField(key).cast("long").alias("key"),

@@ -21,11 +21,10 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from chanlake.llm.components import components
 from chanlake.llm.gray_index import gray_rank, link_forest
-from chanlake.llm.stored import stored
+from chanlake.llm.stored import map_rows, stored
 from chanlake.sources.tables import read_table
 
 SHINGLE_WORDS = 3
@@ -80,10 +79,7 @@ def fingerprinted(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORD
 
     Null text counts as empty and has code 0.
     """
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
-    schema = T.StructType([*whole.schema.fields, T.StructField("row", T.LongType()),
-                           T.StructField("code", T.LongType())])
-    return whole.mapInArrow(_fingerprints(text, words), schema)
+    return map_rows(docs, _fingerprints(text, words), "row long, code long")
 
 
 def _sub_masks(mask: int, parts: int) -> list[int]:

@@ -1,8 +1,13 @@
-"""Intermediate tables in shared storage, and rows numbered for a later join."""
+"""Intermediate tables in shared storage, and Arrow functions over whole rows."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chanlake.sources.tables import work_folder
 
@@ -16,3 +21,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = work_folder(df.sparkSession, purpose)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def map_rows(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+             ddl: str) -> DataFrame:
+    """Run an Arrow function over ``docs``, each input row held whole in the struct ``doc``.
+
+    The function gets batches with the one column ``doc`` and returns it followed by the
+    columns of ``ddl``. New columns so never clash with a name in ``docs``.
+    """
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return whole.mapInArrow(run, T.StructType([*whole.schema.fields,
+                                               *T.StructType.fromDDL(ddl).fields]))
