@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlake.llm.sampling import bounded_sample
 from chanlake.llm.stored import map_rows
 from chanlake.sources.tables import read_table
 
@@ -149,8 +150,7 @@ def fit(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_
     hashed features of the chosen documents reach the driver.
     """
     known = labels.select(key, F.col("toxic").cast("boolean").alias("toxic")).dropna()
-    part = min(1.0, training_docs / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(part * 1_000_000))
+    chosen = bounded_sample(known, key, training_docs)
     examples = docs.select(key, F.col(text).alias("text")).join(
         F.broadcast(chosen), key).select("toxic", "text").mapInArrow(
         _examples, "toxic boolean, own binary, swapped binary").toArrow()
