@@ -17,6 +17,8 @@ from typing import NamedTuple
 import numpy as np
 
 LEAF = 32
+# Candidates compared before the bound is looked at again.
+COMPARED = 256
 # Doubles add products of whole numbers exactly up to here.
 EXACT = 2.0 ** 53
 NONE = np.iinfo(np.int64).min
@@ -84,30 +86,36 @@ class Search:
 
     def _visit(self, queries: Node, centre: np.ndarray, radius: float, nodes: list[Node],
                centres: np.ndarray, radii: np.ndarray) -> None:
-        """Compare a query node with candidate nodes, the most promising first."""
-        norms = np.linalg.norm(centres, axis=1)
-        bound = centres @ centre + np.linalg.norm(centre) * radii + norms * radius + radii * radius
-        bound += 1e-9 * (np.linalg.norm(centre) + radius) * (norms + radii) + 1
-        order = np.argsort(-bound)
-        if queries.children:
+        """Compare a query node with candidate nodes, the most promising first.
+
+        Candidates are opened level by level, all nodes that remain at once.
+        """
+        while nodes:
+            norms = np.linalg.norm(centres, axis=1)
+            own = np.linalg.norm(centre)
+            bound = centres @ centre + own * radii + norms * radius + radii * radius
+            bound += 1e-9 * (own + radius) * (norms + radii) + 1
+            order = np.argsort(-bound)
             order = order[bound[order] >= self._worst(queries.rows)]
-            for child, c, r in zip(queries.children, queries.centres, queries.radii):
-                self._visit(child, c, r, [nodes[i] for i in order], centres[order], radii[order])
-            return
-        waiting: list[np.ndarray] = []
-        for i in order:
-            if bound[i] < self._worst(queries.rows):
-                break
-            if nodes[i].children:
-                self._visit(queries, centre, radius, nodes[i].children, nodes[i].centres,
-                            nodes[i].radii)
-            else:
-                waiting.append(nodes[i].rows)
-                if sum(map(len, waiting)) >= 8 * LEAF:
-                    self._compare(queries.rows, np.concatenate(waiting))
-                    waiting = []
-        if waiting:
-            self._compare(queries.rows, np.concatenate(waiting))
+            if queries.children:
+                near = [nodes[i] for i in order]
+                for child, c, r in zip(queries.children, queries.centres, queries.radii):
+                    self._visit(child, c, r, near, centres[order], radii[order])
+                return
+            leaves = [i for i in order if not nodes[i].children]
+            if leaves:
+                rows = np.concatenate([nodes[i].rows for i in leaves])
+                bounds = np.repeat(bound[leaves], [len(nodes[i].rows) for i in leaves])
+                for start in range(0, len(rows), COMPARED):
+                    if bounds[start] < self._worst(queries.rows):
+                        break
+                    self._compare(queries.rows, rows[start:start + COMPARED])
+            worst = self._worst(queries.rows)
+            inner = [nodes[i] for i in order if nodes[i].children and bound[i] >= worst]
+            nodes = [child for node in inner for child in node.children]
+            if nodes:
+                centres = np.concatenate([node.centres for node in inner])
+                radii = np.concatenate([node.radii for node in inner])
 
     def _worst(self, rows: np.ndarray) -> int:
         return self.scores[rows, -1].min()
