@@ -120,31 +120,40 @@ def _detect(text: str):
     return run
 
 
+def _share(together: Column, entity_docs: Column, term_docs: Column, total: float) -> Column:
+    """Share of an entity's information that a term reveals, from document counts."""
+    apart = F.greatest(entity_docs * F.greatest(term_docs, together) / together, F.lit(1.0))
+    return F.log(total / apart) / F.log(total / F.least(entity_docs, F.lit(total - 1)))
+
+
 def revealing_terms(found: DataFrame, text: str, least_contexts: int = LEAST_CONTEXTS,
                     threshold: float = THRESHOLD) -> DataFrame:
     """entity, term and the share of the entity's information that the term reveals.
 
-    Equal contexts count once, so copies of a document are no evidence. Document counts
-    of terms cover the whole corpus but are made only for terms that met an identifier
-    often enough.
+    Equal contexts count once, so copies of a document are no evidence. A term is in at
+    least the documents where it stands next to any identifier; pairs that this already
+    rules out, such as those of common words, are left out before the terms that remain
+    are counted in the whole corpus.
     """
-    near = found.select(F.explode("near").alias("n")).select("n.entity", "n.terms")
-    contexts = near.where(F.size("terms") > 0).distinct()
-    met = stored(contexts.select("entity", F.explode("terms").alias("term"))
-                 .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
-                 .where(F.col("together") >= least_contexts), "met-terms")
+    total = float(max(2, found.count()))
+    near = found.select("row", F.explode("near").alias("n")).select("row", "n.entity", "n.terms")
+    contexts = near.where(F.size("terms") > 0).select("entity", "terms").distinct()
+    together = contexts.select("entity", F.explode("terms").alias("term")).groupBy(
+        "entity", "term").agg(F.count(F.lit(1)).alias("together")).where(
+        F.col("together") >= least_contexts)
+    entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
+    beside = near.select("row", F.explode("terms").alias("term")).distinct().groupBy("term").agg(
+        F.count(F.lit(1)).alias("beside_docs"))
+    likely = stored(together.join(entities, "entity").join(beside, "term").where(_share(
+        F.col("together"), F.col("entity_docs"), F.col("beside_docs"), total) >= threshold),
+        "likely-terms")
     words = found.select(F.explode(F.array_distinct(F.split(
         F.lower(F.col("doc").getField(text)), r"[^\p{L}]+"))).alias("term"))
-    in_docs = words.join(met.select("term").distinct(), "term").groupBy("term").agg(
+    in_docs = words.join(likely.select("term").distinct(), "term").groupBy("term").agg(
         F.count(F.lit(1)).alias("term_docs"))
-    entities = contexts.join(met.select("entity").distinct(), "entity", "left_semi").groupBy(
-        "entity").agg(F.count(F.lit(1)).alias("entity_docs"))
-    total = F.lit(float(max(2, found.count())))
-    together = F.least("together", "term_docs")
-    share = F.log(together * total / (F.col("entity_docs") * F.col("term_docs"))) / F.log(
-        total / F.least(F.col("entity_docs"), total - 1))
-    return met.join(in_docs, "term").join(entities, "entity").select(
-        "entity", "term", share.alias("share")).where(F.col("share") >= threshold)
+    return likely.join(in_docs, "term").select("entity", "term", _share(
+        F.col("together"), F.col("entity_docs"), F.col("term_docs"), total).alias("share")).where(
+        F.col("share") >= threshold)
 
 
 def _mask(text: str):
