@@ -7,6 +7,7 @@ code generation; none runs Python per row.
 from chanlake.functions.keys import null_safe_key, surrogate_key
 from chanlake.functions.numeric import (
     checked_sum,
+    double_to_int64,
     is_integer_literal,
     is_number_literal,
     round_half_away,
@@ -22,15 +23,13 @@ from chanlake.functions.text import (
     clean_cell,
     clean_text,
     na_tokens_to_null,
-    normalize_name,
-    normalize_names,
     trim_whitespace,
 )
 
 __all__ = [
     "BLANK_CHARS", "NA_TOKENS", "UNICODE_WHITESPACE", "blank_to_null", "checked_sum",
-    "clean_cell", "clean_text", "is_integer_literal", "is_number_literal", "na_tokens_to_null", "normalize_name", "normalize_names",
-    "null_safe_key",
+    "clean_cell", "clean_text", "double_to_int64", "is_integer_literal", "is_number_literal",
+    "na_tokens_to_null", "null_safe_key",
     "round_half_away", "safe_divide", "surrogate_key", "to_double", "to_int64",
     "trim_whitespace",
 ]

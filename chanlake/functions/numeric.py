@@ -22,19 +22,34 @@ def _fail_unless(c: Column, converted: Column, what: str) -> Column:
 def to_int64(c: Column | str) -> Column:
     """Round to the nearest 64-bit integer, halves away from zero.
 
-    Works on numbers and on text such as '2006.0' or '2.28E+11'. The value goes
-    through decimal(38,0), so integers above 2^53 stay exact. NaN, text that is
-    not a number, and values outside the 64-bit range fail the job.
+    Works on text such as '2006.0' or '2.28E+11', which goes through decimal(38,0),
+    so integers above 2^53 stay exact. NaN, text that is not a number, and values
+    outside the 64-bit range fail the job.
     """
     c = _col(c)
     converted = c.try_cast("decimal(38,0)").try_cast("bigint")
     return _fail_unless(c, converted, "a 64-bit integer")
 
 
+def double_to_int64(c: Column | str) -> Column:
+    """Round a double to the nearest 64-bit integer, halves away from zero.
+
+    The double's exact value is converted, not its shortest text, so 2^60 stays 2^60.
+    NaN and values outside the 64-bit range fail the job.
+    """
+    c = _col(c)
+    fits = (c >= F.lit(-2.0**63)) & (c < F.lit(2.0**63))
+    converted = F.when(fits, F.round(c, 0)).cast("bigint")
+    return _fail_unless(c, converted, "a 64-bit integer")
+
+
 def to_double(c: Column | str) -> Column:
-    """Parse text as a double; text that is not a number fails the job."""
+    """Parse a number literal as a double; other text, such as '12d' or 'Infinity', and
+    numbers beyond a double's range fail the job."""
     c = _col(c)
-    return _fail_unless(c, c.try_cast("double"), "a number")
+    value = F.when(F.trim(c).rlike(NUMBER_LITERAL), c.try_cast("double"))
+    finite = F.when(F.abs(value) < F.lit(float("inf")), value)
+    return _fail_unless(c, finite, "a number")
 
 
 def safe_divide(a: Column | str, b: Column | str) -> Column:
@@ -61,8 +76,8 @@ def checked_sum(c: Column | str) -> Column:
 
 
 # Literal forms recognised when detecting a column's type from its text.
-INTEGER_LITERAL = r"^[+-]?[0-9]+$"
-NUMBER_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_LITERAL = r"\A[+-]?[0-9]+\z"
+NUMBER_LITERAL = r"\A[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_integer_literal(c: Column | str) -> Column:

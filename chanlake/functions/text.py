@@ -54,38 +54,3 @@ def na_tokens_to_null(c: Column | str) -> Column:
 def clean_cell(c: Column | str) -> Column:
     """A raw cell as cleaned for landing: tokens and blanks become NULL."""
     return blank_to_null(na_tokens_to_null(c))
-
-
-def normalize_name(c: Column | str) -> Column:
-    """A raw header as a safe identifier.
-
-    Lower-cased, each run of characters outside a-z and 0-9 replaced by one
-    underscore, outer underscores removed; an empty result becomes ``col``.
-    """
-    s = F.regexp_replace(F.lower(_col(c)), r"[^a-z0-9]+", "_")
-    s = F.regexp_replace(s, r"^_+|_+$", "")
-    return F.when(s == F.lit(""), F.lit("col")).otherwise(s)
-
-
-# Separator between names while a whole header is normalised as one string.
-NAME_SEP = "\x01"
-
-
-def normalize_names(header: Column | str) -> Column:
-    """``normalize_name`` over every element of an array of raw header names.
-
-    The names are joined into one string with ``NAME_SEP`` and rewritten by a
-    few regular expressions, which run in generated code; a per-element lambda
-    would be interpreted once per element and row. A header that itself holds
-    the separator (or is empty) takes the per-element form, so results agree.
-    """
-    header = _col(header)
-    sep = NAME_SEP
-    s = F.regexp_replace(F.lower(F.array_join(header, sep)), f"[^a-z0-9{sep}]+", "_")
-    s = F.concat(F.lit(sep), s, F.lit(sep))
-    s = F.regexp_replace(s, f"{sep}_+", sep)
-    s = F.regexp_replace(s, f"_+(?={sep})", "")
-    s = F.regexp_replace(s, f"{sep}(?={sep})", f"{sep}col")
-    joined = F.split(F.regexp_replace(s, f"^{sep}|{sep}$", ""), sep, -1)
-    return F.when(F.size(joined) == F.size(header), joined).otherwise(
-        F.transform(header, normalize_name))

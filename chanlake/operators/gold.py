@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlake.functions import checked_sum, null_safe_key, safe_divide, surrogate_key
-from chanlake.operators.joins import broadcast_if_small
 from chanlake.operators.ranking import top_n_per_group
 
 TOP_CHANNELS_PER_COUNTRY = 10
@@ -112,10 +111,8 @@ def star_join(
     The two small dimensions are broadcast after a row-count check, so the only
     shuffle join is fact to ``dim_channel``, which are both silver-sized.
     """
-    countries = broadcast_if_small(dim_country.select("country_key", "country", "country_code"))
-    categories = broadcast_if_small(
-        dim_category.select("category_key", "category", "channel_type")
-    )
+    countries = dim_country.select("country_key", "country", "country_code")
+    categories = dim_category.select("category_key", "category", "channel_type")
     return (
         fact.select("channel_key", "country_key", "category_key",
                     "subscribers", "video_views", "uploads")
@@ -155,9 +152,7 @@ def mart_top_channels_by_country(
 
 def mart_country_performance(fact: DataFrame, dim_country: DataFrame) -> DataFrame:
     """Per dimension country: counts, totals, subscribers per capita, mean ratio."""
-    countries = broadcast_if_small(
-        dim_country.select("country_key", "country", "country_code", "population")
-    )
+    countries = dim_country.select("country_key", "country", "country_code", "population")
     grouped = (
         fact.select("country_key", "subscribers", "video_views", "views_per_subscriber")
         .join(countries, "country_key")
@@ -179,9 +174,7 @@ def mart_country_performance(fact: DataFrame, dim_country: DataFrame) -> DataFra
 
 def mart_category_performance(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Per dimension (category, channel_type): counts, totals and two means."""
-    categories = broadcast_if_small(
-        dim_category.select("category_key", "category", "channel_type")
-    )
+    categories = dim_category.select("category_key", "category", "channel_type")
     return (
         fact.select("category_key", "subscribers", "video_views", "avg_views_per_upload")
         .join(categories, "category_key")

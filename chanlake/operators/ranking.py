@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chanlake.operators.joins import broadcast_if_small
 
 
 def number_rows(
@@ -65,7 +64,8 @@ def number_rows_by_range(
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [F.col(group), *order_by]
+    # A hash of the row spreads equal values over several partitions.
+    keys = [F.col(group), *order_by, F.xxhash64(*df.columns)]
     ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     indexed = ordered.select("*", F.spark_partition_id().alias("__part"),
                              F.monotonically_increasing_id().alias("__pos"))
@@ -80,7 +80,6 @@ def number_rows_by_range(
     offsets = runs.select(
         F.col("__part").alias("__run_part"), F.col(group).alias("__run_group"), "__first",
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__before"))
-    offsets = broadcast_if_small(offsets)
     joined = stored.join(
         offsets,
         (stored["__part"] == offsets["__run_part"])

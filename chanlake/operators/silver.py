@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.functions import clean_text, to_int64, trim_whitespace
+from chanlake.functions import clean_text, double_to_int64, to_int64, trim_whitespace
 from chanlake.operators.ranking import latest_per_key
 from chanlake.schemas import BRONZE_COLUMNS
 
@@ -54,21 +54,21 @@ def to_silver(rows: DataFrame) -> DataFrame:
         clean_text("country").alias("country"),
         clean_text("abbreviation").alias("country_code"),
         to_int64("subscribers").alias("subscribers"),
-        to_int64("video_views").alias("video_views"),
+        double_to_int64("video_views").alias("video_views"),
         to_int64("uploads").alias("uploads"),
-        to_int64("video_views_for_the_last_30_days").alias("video_views_last_30_days"),
-        to_int64("subscribers_for_last_30_days").alias("subscribers_last_30_days"),
+        double_to_int64("video_views_for_the_last_30_days").alias("video_views_last_30_days"),
+        double_to_int64("subscribers_for_last_30_days").alias("subscribers_last_30_days"),
         F.col("lowest_monthly_earnings"),
         F.col("highest_monthly_earnings"),
         F.col("lowest_yearly_earnings"),
         F.col("highest_yearly_earnings"),
-        to_int64("created_year").alias("created_year"),
+        double_to_int64("created_year").alias("created_year"),
         clean_text("created_month").alias("created_month"),
-        to_int64("created_date").alias("created_day"),
+        double_to_int64("created_date").alias("created_day"),
         F.col("gross_tertiary_education_enrollment").alias("education_enrollment_pct"),
-        to_int64("population").alias("country_population"),
+        double_to_int64("population").alias("country_population"),
         F.col("unemployment_rate").alias("country_unemployment_rate"),
-        to_int64("urban_population").alias("country_urban_population"),
+        double_to_int64("urban_population").alias("country_urban_population"),
         F.col("latitude").alias("country_latitude"),
         F.col("longitude").alias("country_longitude"),
         F.col("load_date"),

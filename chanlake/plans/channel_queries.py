@@ -20,7 +20,7 @@ from chanlake.functions import (
     round_half_away,
     safe_divide,
     surrogate_key,
-    to_int64,
+    double_to_int64,
     trim_whitespace,
 )
 from chanlake.operators.ranking import number_rows_by_range
@@ -149,8 +149,8 @@ def clean_text_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cast_int64(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _bronze(spark, tables_dir).select(
-        "video_views", to_int64("video_views").alias("views_int"),
-        "created_year", to_int64("created_year").alias("year_int"))
+        "video_views", double_to_int64("video_views").alias("views_int"),
+        "created_year", double_to_int64("created_year").alias("year_int"))
 
 
 def safe_divide_query(spark: SparkSession, tables_dir: str) -> DataFrame:

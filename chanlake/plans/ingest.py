@@ -7,9 +7,9 @@ driver only sees small metadata: the list of days a run touches.
 
 Layout under a run folder:
 
-* ``cleaned/file_id=<id>/``                 cleaned CSV of each delivery
-* ``raw/channel_stats/load_date=<day>/file_name=<name>/``  landed CSV
-* ``bronze/channel_snapshots/load_date=<day>/``            typed Parquet
+* ``cleaned/``                                     parsed and cleaned deliveries
+* ``raw/channel_stats/load_date=<day>/``           landed CSV
+* ``bronze/channel_snapshots/load_date=<day>/``    typed Parquet
 """
 
 from __future__ import annotations
@@ -28,13 +28,13 @@ from chanlake.sources import deliveries as dv
 from chanlake.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_csv, write_csv
 from chanlake.streaming import deliveries_stream
 from chanlake.sources.tables import (
-    guard_days,
+    days_with_rows,
     overwrite_days,
     read_days,
     read_table,
     replace_table,
+    table_path,
     work_folder,
-    write_dynamic,
     write_partitioned,
 )
 
@@ -46,8 +46,8 @@ BRONZE = "bronze/channel_snapshots"
 # Text columns of a cleaned record, in file order.
 CLEANED_TEXT = [*BRONZE_COLUMNS, NOTES]
 LANDED_COLUMNS = ["record_index", *CLEANED_TEXT]
-LANDED_DDL = ("record_index bigint, " + ", ".join(f"`{c}` string" for c in CLEANED_TEXT)
-              + f", {LOAD_DATE} date, file_name string")
+LANDED_DDL = ("file_name string, record_index bigint, "
+              + ", ".join(f"`{c}` string" for c in CLEANED_TEXT) + f", {LOAD_DATE} date")
 CLEANED_DDL = ("record_index bigint, " + ", ".join(f"`{c}` string" for c in CLEANED_TEXT)
                + f", {LOAD_DATE} date, file_id bigint")
 
@@ -73,7 +73,7 @@ def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_cells(files: DataFrame) -> DataFrame:
     """One row per (data record, header column) of every delivery, verbatim."""
-    records = dv.data_records(dv.parse_files(files))
+    records = dv.parse_files(files)
     return dv.cells(records, ["file_id"]).select("file_id", "record_index", "column_name",
                                                   "value")
 
@@ -85,7 +85,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw and normalised header names of every delivered file, by position."""
-    return dv.normalized_headers(dv.parse_files(read_source_files(spark, tables_dir)))
+    return dv.normalized_headers(read_source_files(spark, tables_dir))
 
 
 def na_tokens_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,16 +100,14 @@ def blank_to_null(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_load_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each data record's load_date: its delivery's snapshot day."""
-    files = read_source_files(spark, tables_dir)
-    cleaned = dv.clean_records(dv.parse_files(files), files)
+    cleaned = dv.records_of(dv.clean_files(read_source_files(spark, tables_dir)))
     return cleaned.select("file_id", "record_index", LOAD_DATE)
 
 
 def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """CSV cells of every ``.csv`` member of every uploaded zip archive."""
     parsed = dv.parse_archives(read_table(spark, tables_dir, ARCHIVES))
-    records = dv.data_records(parsed)
-    return dv.cells(records, ["archive_id", "member"]).select(
+    return dv.cells(parsed, ["archive_id", "member"]).select(
         "archive_id", "member", "record_index", "column_name", "value")
 
 
@@ -121,7 +119,7 @@ def write_cleaned(files: DataFrame, folder: str) -> DataFrame:
     Returns the cleaned files read back: file_id, record_index, the 25 bronze
     columns and notes as text, load_date.
     """
-    cleaned = dv.clean_records(dv.parse_files(files), files).select(
+    cleaned = dv.records_of(dv.clean_files(files)).select(
         "file_id", *LANDED_COLUMNS, LOAD_DATE)
     path = f"{folder}/cleaned"
     write_csv(cleaned, path, partition_by=["file_id"])
@@ -134,30 +132,23 @@ def clean_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_cleaned(read_source_files(spark, tables_dir), work_folder(spark, "clean"))
 
 
-def land_days(files: DataFrame, landing_root: str, days: list[date]) -> None:
-    """Land the cleaned current deliveries of ``days``, replacing those files only.
-
-    Each delivered file name of a day has its own folder, rewritten from the
-    current delivery of that name; no other day or file is touched. A
-    header-only delivery lands as a header-only file. File names of a day only
-    accumulate (a replacement keeps its name), so the day's folder always
-    holds exactly its current deliveries.
-    """
+def current_cleaned(files: DataFrame, days: list[date], folder: str) -> DataFrame:
+    """The cleaned current deliveries of ``days``, parsed once and stored under ``folder``."""
     day_values = [F.lit(d).cast("date") for d in days]
     current = dv.current_deliveries(files.where(F.col("snapshot_date").isin(*day_values)))
-    parsed = dv.parse_files(current)
-    cleaned = dv.clean_records(parsed, current).select("file_name", *LANDED_COLUMNS, LOAD_DATE)
-    write_dynamic(guard_days(cleaned, days), landing_root, (LOAD_DATE, "file_name"),
-                  fmt="csv", options=CSV_WRITE_OPTIONS)
-    header_only = (dv.file_headers(current).where(~F.col("has_records"))
-                   .join(current.select("file_id", "snapshot_date", "file_name"), "file_id")
-                   .select("snapshot_date", "file_name").collect())
-    if header_only:
-        spark = files.sparkSession
-        empty = spark.createDataFrame([], cleaned.drop(LOAD_DATE, "file_name").schema)
-        for day, name in header_only:
-            folder = f"{landing_root}/{LOAD_DATE}={day.isoformat()}/file_name={name}"
-            empty.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(folder)
+    return write_partitioned(dv.clean_files(current), f"{folder}/cleaned")
+
+
+def land_days(cleaned: DataFrame, landing_root: str, days: list[date]) -> None:
+    """Land cleaned deliveries as CSV, replacing the folders of ``days`` whole.
+
+    A day's folder holds exactly its current deliveries, each record with its file
+    name; files that the day no longer has are gone. A day whose files have no records
+    lands as a header.
+    """
+    records = dv.records_of(cleaned)
+    overwrite_days(records.select("file_name", *LANDED_COLUMNS, LOAD_DATE), landing_root, days,
+                   days_with_rows(records), "csv", CSV_WRITE_OPTIONS)
 
 
 def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -170,8 +161,9 @@ def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
 def land_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land every day's current deliveries under dated folders and read them back."""
     files = read_source_files(spark, tables_dir)
-    root = f"{work_folder(spark, 'land')}/{LANDING}"
-    land_days(files, root, delivery_days(files))
+    folder, days = work_folder(spark, "land"), delivery_days(files)
+    root = f"{folder}/{LANDING}"
+    land_days(current_cleaned(files, days, folder), root, days)
     return read_landing(spark, root)
 
 
@@ -179,7 +171,7 @@ def load_days(spark: SparkSession, landing_root: str, bronze_path: str, days: li
     """Type the landed records of ``days`` and replace those bronze partitions."""
     day_values = [F.lit(d).cast("date") for d in days]
     landed = read_landing(spark, landing_root).where(F.col(LOAD_DATE).isin(*day_values))
-    overwrite_days(dv.type_bronze(landed), bronze_path, days)
+    overwrite_days(dv.type_bronze(landed), bronze_path, days, days_with_rows(landed))
 
 
 def read_bronze_table(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -193,7 +185,7 @@ def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_source_files(spark, tables_dir)
     folder = work_folder(spark, "load")
     days = delivery_days(files)
-    land_days(files, f"{folder}/{LANDING}", days)
+    land_days(current_cleaned(files, days, folder), f"{folder}/{LANDING}", days)
     load_days(spark, f"{folder}/{LANDING}", f"{folder}/{BRONZE}", days)
     return read_bronze_table(spark, f"{folder}/{BRONZE}")
 
@@ -201,8 +193,7 @@ def load_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
 def typed_current_records(files: DataFrame) -> DataFrame:
     """Bronze rows straight from deliveries: current files, cleaned and typed."""
     current = dv.current_deliveries(files)
-    cleaned = dv.clean_records(dv.parse_files(current), current)
-    return dv.type_bronze(cleaned)
+    return dv.type_bronze(dv.records_of(dv.clean_files(current)))
 
 
 def backfill(files: DataFrame, bronze_path: str) -> DataFrame:
@@ -241,17 +232,21 @@ def table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bronze_days_scan(spark: SparkSession, tables_dir: str, first: date = DEFAULT_FIRST_DAY,
                      last: date = DEFAULT_LAST_DAY) -> DataFrame:
-    """Rows of the stored bronze history whose load_date lies in [first, last]."""
-    _, path = _stored_history(spark, tables_dir, "days")
+    """Rows of the bronze history whose load_date lies in [first, last].
+
+    The bounds reach the scan, as a partition filter where the table is stored by day.
+    """
     names = [name for name, _ in LOADED_BRONZE_TYPES if name != NOTES]
-    return read_days(spark, path, first, last).select(*names)
+    return read_days(spark, table_path(tables_dir, "channel_snapshots"), first, last).select(*names)
 
 
 def partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace, in the stored bronze history, every day that has deliveries."""
-    _, path = _stored_history(spark, tables_dir, "overwrite")
+    folder, path = _stored_history(spark, tables_dir, "overwrite")
     files = read_source_files(spark, tables_dir)
-    overwrite_days(typed_current_records(files), path, delivery_days(files))
+    days = delivery_days(files)
+    records = dv.records_of(current_cleaned(files, days, folder))
+    overwrite_days(dv.type_bronze(records), path, days, days_with_rows(records))
     return read_bronze_table(spark, path)
 
 
@@ -288,13 +283,12 @@ def detected_types(landed: DataFrame, present: DataFrame) -> DataFrame:
 def load_autodetect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Column types of each landed day, detected from that day's values."""
     files = read_source_files(spark, tables_dir)
-    root = f"{work_folder(spark, 'detect')}/{LANDING}"
-    days = delivery_days(files)
-    land_days(files, root, days)
-    current = dv.current_deliveries(files)
-    heads = dv.file_header_names(current).join(
-        current.select("file_id", F.col("snapshot_date").alias(LOAD_DATE)), "file_id").select(
-        LOAD_DATE, F.explode("__names").alias("column_name"))
+    folder, days = work_folder(spark, "detect"), delivery_days(files)
+    root = f"{folder}/{LANDING}"
+    cleaned = current_cleaned(files, days, folder)
+    land_days(cleaned, root, days)
+    heads = cleaned.where("record_index = 0").select(
+        LOAD_DATE, F.explode("names").alias("column_name"))
     present = heads.where(F.col("column_name").isin(*CLEANED_TEXT)).distinct()
     return detected_types(read_landing(spark, root), present)
 
@@ -328,7 +322,7 @@ def daily_refresh(spark: SparkSession, files: DataFrame, bronze_path: str, folde
     Returns one row per written table with its row count.
     """
     landing = f"{folder}/{LANDING}"
-    land_days(files, landing, [day])
+    land_days(current_cleaned(files, [day], folder), landing, [day])
     load_days(spark, landing, bronze_path, [day])
     bronze = read_bronze_table(spark, bronze_path)
     tables = transform.build_gold(spark, bronze, folder)
@@ -359,7 +353,8 @@ def ingest_new_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     folder = work_folder(spark, "stream")
     bronze_path = f"{folder}/{BRONZE}"
+    # As a pattern, the path takes a single file as well as a folder of files.
     deliveries_stream.ingest_available(
-        spark, tables_dir, bronze_path, f"{folder}/state", f"{folder}/checkpoint",
-        file_glob=f"{SOURCE_FILES}.parquet")
+        spark, table_path(tables_dir, SOURCE_FILES) + "*", bronze_path, f"{folder}/state",
+        f"{folder}/checkpoint")
     return read_bronze_table(spark, bronze_path)

@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from chanlake.operators import gold, reports
-from chanlake.operators.joins import broadcast_if_small
 from chanlake.operators.silver import stg_channel as silver_rows
 from chanlake.sources.tables import read_table, replace_table, work_folder
 
@@ -203,8 +202,8 @@ def join_on(spark: SparkSession, tables_dir: str) -> DataFrame:
 def join_using(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fact joined to dim_country on the shared country_key, emitted once."""
     t = _some_gold(spark, tables_dir, "fact_channel_metrics", "dim_country")
-    countries = broadcast_if_small(t["dim_country"].select("country_key", "country",
-                                                            "population"))
+    countries = t["dim_country"].select("country_key", "country",
+                                                            "population")
     return t["fact_channel_metrics"].select("country_key", "subscribers", "video_views").join(
         countries, "country_key").select("country_key", "country", "population",
                                          "subscribers", "video_views")

@@ -11,23 +11,20 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 import zipfile
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import pyarrow as pa
 
 RECORDS_PER_BATCH = 8192
 
-# Parsed records: the header row has record_index 0 and NULL fields; data
-# records follow from 1. ``n_records`` is the file's count of data records.
-RECORD_FIELDS = [
-    ("record_index", pa.int64()),
-    ("n_records", pa.int64()),
-    ("header", pa.list_(pa.string())),
-    ("fields", pa.list_(pa.string())),
-]
-RECORDS_DDL = ("record_index bigint, n_records bigint, header array<string>, "
-               "fields array<string>")
+# Parsed records: record_index from 1, with the file's header beside each record.
+RECORDS_DDL = "record_index bigint, header array<string>, fields array<string>"
+
+DELIVERY_KEYS = ("file_id", "snapshot_date", "file_name", "arrived_at")
 
 
 def _codec(encoding: str) -> str:
@@ -35,115 +32,111 @@ def _codec(encoding: str) -> str:
     return "utf-8-sig" if name in ("utf-8", "utf8") else name
 
 
-def split_records(text: str, where: str) -> tuple[list[str] | None, list[list[str | None]]]:
-    """Header and data records of CSV text; empty fields become None.
+def open_csv(content: bytes, encoding: str, where: str) -> tuple[list[str] | None, Iterator]:
+    """The header of CSV bytes, None without one, and an iterator over the data records.
 
-    Blank lines are skipped; a short record is padded with None; a record with
-    more fields than the header fails, naming ``where``.
+    Fields may have any length. Empty fields become None, blank lines are skipped and
+    a short record is padded with None; a record with more fields than the header
+    fails, naming ``where``.
     """
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
-                        doublequote=True, strict=True)
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(io.BytesIO(content), _codec(encoding), newline="")
+    reader = csv.reader(text, strict=True)
     header = next(reader, None)
-    if header is None:
-        return None, []
-    width = len(header)
-    records: list[list[str | None]] = []
-    for number, row in enumerate(reader, start=1):
-        if not row:
-            continue
-        if len(row) > width:
-            raise ValueError(f"{where}: record {number} has {len(row)} fields, header has {width}")
-        values: list[str | None] = [v if v != "" else None for v in row]
-        values.extend([None] * (width - len(values)))
-        records.append(values)
-    return header, records
-
-
-def _batches(keys: dict, key_types: list[tuple[str, pa.DataType]],
-             header: list[str], records: list[list[str | None]]) -> Iterator[pa.RecordBatch]:
-    """Arrow batches of one file: a header row, then its data records."""
-    rows: list[tuple[int, list[str | None] | None]] = [(0, None)]
-    rows += [(i, r) for i, r in enumerate(records, start=1)]
-    n = len(records)
-    names = [name for name, _ in key_types] + [name for name, _ in RECORD_FIELDS]
-    for start in range(0, len(rows), RECORDS_PER_BATCH):
-        chunk = rows[start:start + RECORDS_PER_BATCH]
-        size = len(chunk)
-        columns = [pa.array([keys[name]] * size, dtype) for name, dtype in key_types]
-        columns += [
-            pa.array([i for i, _ in chunk], pa.int64()),
-            pa.array([n] * size, pa.int64()),
-            pa.array([header] * size, pa.list_(pa.string())),
-            pa.array([r for _, r in chunk], pa.list_(pa.string())),
-        ]
-        yield pa.RecordBatch.from_arrays(columns, names=names)
+
+    def records() -> Iterator[list[str | None]]:
+        for number, row in enumerate(reader, start=1):
+            if len(row) > len(header):
+                raise ValueError(
+                    f"{where}: record {number} has {len(row)} fields, header has {len(header)}")
+            if row:
+                yield [v or None for v in row] + [None] * (len(header) - len(row))
+    return header, records()
+
+
+def safe_names(header: list[str], where: str) -> list[str]:
+    """Header names as lower-case identifiers: their runs of a-z and 0-9, joined by
+    underscores, or ``col``. Two headers that give one name fail."""
+    names = ["_".join(re.findall("[a-z0-9]+", raw.lower())) or "col" for raw in header]
+    clashing = [raw for raw, name in zip(header, names) if names.count(name) > 1]
+    if clashing:
+        raise ValueError(f"headers {clashing} normalise to one name in {where}")
+    return names
+
+
+def _batches(keys: list, key_types: list[pa.Field], rows: Iterator[tuple],
+             columns: list[pa.Field]) -> Iterator[pa.RecordBatch]:
+    """Arrow batches of bounded size from one file's rows, its keys repeated."""
+    while chunk := list(islice(rows, RECORDS_PER_BATCH)):
+        arrays = [pa.array([key] * len(chunk), kind.type) for key, kind in zip(keys, key_types)]
+        arrays += [pa.array(c, kind.type) for c, kind in zip(zip(*chunk), columns)]
+        yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema([*key_types, *columns]))
+
+
+def _deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Keys, key types, header, records and a name for messages of each delivered file."""
+    for batch in batches:
+        types = [batch.schema.field(name) for name in DELIVERY_KEYS]
+        for i in range(batch.num_rows):
+            value = lambda name: batch.column(name)[i].as_py()
+            where = f"file {value('file_id')}"
+            header, records = open_csv(value("content"), value("encoding"), where)
+            if header is not None:
+                yield [value(name) for name in DELIVERY_KEYS], types, header, records, where
 
 
-DELIVERY_KEYS = ("file_id", "snapshot_date", "file_name", "arrived_at")
-ARCHIVE_KEYS = ("archive_id",)
+HEADER = pa.field("header", pa.list_(pa.string()))
+NAMES = pa.field("names", pa.list_(pa.string()))
+INDEX = pa.field("record_index", pa.int64())
+FIELDS = pa.field("fields", pa.list_(pa.string()))
 
 
 def parse_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split each delivered file (file_id, snapshot_date, file_name, arrived_at,
-    encoding, content) into its header and records, decoded strictly."""
-    for batch in batches:
-        key_types = [(name, batch.schema.field(name).type) for name in DELIVERY_KEYS]
-        keys_by_name = {name: batch.column(name).to_pylist() for name in DELIVERY_KEYS}
-        encodings = batch.column("encoding").to_pylist()
-        contents = batch.column("content")
-        for i in range(batch.num_rows):
-            keys = {name: values[i] for name, values in keys_by_name.items()}
-            text = contents[i].as_py().decode(_codec(encodings[i]))
-            header, records = split_records(text, f"file {keys['file_id']}")
-            if header is not None:
-                yield from _batches(keys, key_types, header, records)
+    """Records of each delivered file as written, each with its file's header."""
+    for keys, types, header, records, _ in _deliveries(batches):
+        rows = ((n, header, record) for n, record in enumerate(records, start=1))
+        yield from _batches(keys, types, rows, [INDEX, HEADER, FIELDS])
 
 
 def parse_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The header line of each delivered file (file_id, encoding, content), and
-    whether any data record follows it.
+    """The raw header and safe names of each delivered file; its records are not read."""
+    for keys, types, header, _, where in _deliveries(batches):
+        yield from _batches(keys, types, iter([(header, safe_names(header, where))]),
+                            [HEADER, NAMES])
+
+
+def parse_columns(wanted: list[str]):
+    """A parser that gives each delivered file's ``wanted`` columns, by their safe names.
 
-    Reading stops at the first data record, so this costs a fraction of a full
-    split; a file without a header line gives no row.
+    Each file starts with a row of record_index 0 that holds its column names in
+    ``names``; records follow from 1. A column that the file lacks is None.
     """
-    for batch in batches:
-        ids = batch.column("file_id").to_pylist()
-        encodings = batch.column("encoding").to_pylist()
-        contents = batch.column("content")
-        out_ids, headers, has_records = [], [], []
-        for i in range(batch.num_rows):
-            text = contents[i].as_py().decode(_codec(encodings[i]))
-            reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"',
-                                doublequote=True, strict=True)
-            header = next(reader, None)
-            if header is None:
-                continue
-            out_ids.append(ids[i])
-            headers.append(header)
-            has_records.append(any(True for row in reader if row))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(out_ids, batch.schema.field("file_id").type),
-             pa.array(headers, pa.list_(pa.string())),
-             pa.array(has_records, pa.bool_())],
-            names=["file_id", "header", "has_records"])
+    columns = [INDEX, NAMES, *(pa.field(name, pa.string()) for name in wanted)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, types, header, records, where in _deliveries(batches):
+            names = safe_names(header, where)
+            places = [names.index(c) if c in names else len(names) for c in wanted]
+            rows = ((n, None, *map([*record, None].__getitem__, places))
+                    for n, record in enumerate(records, start=1))
+            first = (0, names, *[None] * len(wanted))
+            yield from _batches(keys, types, chain([first], rows), columns)
+    return run
 
 
 def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Split every ``.csv`` member of each zip archive (archive_id, content)
-    into its header and records; other members, such as a README, are skipped."""
+    """Records of every ``.csv`` member of each zip archive (archive_id, content);
+    other members, such as a README, are skipped."""
     for batch in batches:
-        key_types = [("archive_id", batch.schema.field("archive_id").type),
-                     ("member", pa.string())]
-        ids = batch.column("archive_id").to_pylist()
-        contents = batch.column("content")
-        for i in range(batch.num_rows):
-            with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as archive:
+        types = [batch.schema.field("archive_id"), pa.field("member", pa.string())]
+        for archive_id, content in zip(batch.column("archive_id").to_pylist(),
+                                       batch.column("content")):
+            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
                 for info in archive.infolist():
                     if info.is_dir() or not info.filename.endswith(".csv"):
                         continue
-                    text = archive.read(info).decode("utf-8-sig")
-                    where = f"archive {ids[i]} member {info.filename}"
-                    header, records = split_records(text, where)
-                    if header is not None:
-                        keys = {"archive_id": ids[i], "member": info.filename}
-                        yield from _batches(keys, key_types, header, records)
+                    header, records = open_csv(archive.read(info), "utf-8",
+                                               f"archive {archive_id} member {info.filename}")
+                    rows = ((n, header, r) for n, r in enumerate(records, start=1))
+                    yield from _batches([archive_id, info.filename], types,
+                                        rows if header else iter([]), [INDEX, HEADER, FIELDS])

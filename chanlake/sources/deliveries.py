@@ -8,11 +8,10 @@ cell cleaning, typing and writing are Spark expressions on the result.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chanlake.functions import clean_cell, normalize_name, normalize_names, to_double, to_int64
-from chanlake.operators.joins import broadcast_if_small
+from chanlake.functions import clean_cell, to_double, to_int64
 from chanlake.operators.ranking import latest_per_key
 from chanlake.schemas import BRONZE_COLUMNS, BRONZE_TYPES, LOAD_DATE, NOTES
 from chanlake.sources import csv_records
@@ -20,17 +19,9 @@ from chanlake.sources import csv_records
 # The splitter travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(csv_records)
 
-# Largest number of files whose normalised header names are broadcast to the
-# tasks cleaning their records (a few hundred bytes per file); with more files
-# the names are computed on each record instead, which needs no shuffle.
-HEADER_NAMES_BROADCAST_MAX = 50_000
+TEXT_COLUMNS = [*BRONZE_COLUMNS, NOTES]
 
-# Largest number of current deliveries whose ids are broadcast to pick them out
-# of the raw table; beyond it the pick is a shuffle semi-join.
-CURRENT_IDS_BROADCAST_MAX = 1_000_000
-
-PARSED_DDL = ("file_id bigint, snapshot_date date, file_name string, arrived_at timestamp, "
-              + csv_records.RECORDS_DDL)
+KEYS_DDL = "file_id bigint, snapshot_date date, file_name string, arrived_at timestamp, "
 ARCHIVE_PARSED_DDL = "archive_id bigint, member string, " + csv_records.RECORDS_DDL
 
 
@@ -47,7 +38,7 @@ def current_deliveries(files: DataFrame) -> DataFrame:
         meta, ["snapshot_date", "file_name"],
         [F.col("arrived_at").desc(), F.col("file_id").desc()],
     ).select("file_id")
-    return files.join(broadcast_if_small(chosen, CURRENT_IDS_BROADCAST_MAX), "file_id", "left_semi")
+    return files.join(chosen, "file_id", "left_semi")
 
 
 def delivery_summary(files: DataFrame) -> DataFrame:
@@ -66,53 +57,26 @@ def delivery_summary(files: DataFrame) -> DataFrame:
     ).withColumn("superseded_deliveries", F.col("deliveries") - F.col("file_names"))
 
 
-def spread_files(files: DataFrame, key: str) -> DataFrame:
-    """``files`` over at least as many partitions as the cluster has task slots.
+def spread_files(files: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """``files`` hashed on ``key``, so that parsing, the costly step, runs on all task slots.
 
-    Splitting a file is the costly step and runs one task per partition. A
-    scan of a few large Parquet files yields few partitions, so the rows (one
-    per file) are then hashed on ``key`` into ``defaultParallelism``
-    partitions; a scan that is already wide is left as it is, with no shuffle.
+    ``partitions`` defaults to the larger of the task slots and the shuffle partitions.
     """
-    slots = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() >= slots:
-        return files
-    return files.repartition(slots, key)
-
-
-def parse_files(files: DataFrame) -> DataFrame:
-    """Header and records of every delivered file (see ``csv_records``)."""
-    cols = files.select("file_id", "snapshot_date", "file_name", "arrived_at",
-                        "encoding", "content")
-    return spread_files(cols, "file_id").mapInArrow(csv_records.parse_deliveries, PARSED_DDL)
-
+    spark = files.sparkSession
+    partitions = partitions or max(spark.sparkContext.defaultParallelism,
+                                   int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return files.repartition(partitions, key)
 
-def file_headers(files: DataFrame) -> DataFrame:
-    """file_id, raw header and ``has_records`` of each delivery, one row per file.
 
-    Reads each file only up to its first data record.
-    """
-    return spread_files(files.select("file_id", "encoding", "content"), "file_id").mapInArrow(
-        csv_records.parse_headers, "file_id bigint, header array<string>, has_records boolean")
+def _parsed(files: DataFrame, parser, columns: str) -> DataFrame:
+    cols = files.select("file_id", "snapshot_date", "file_name", "arrived_at", "encoding",
+                        "content")
+    return spread_files(cols, "file_id").mapInArrow(parser, KEYS_DDL + columns)
 
 
-def file_header_names(files: DataFrame) -> DataFrame:
-    """file_id and normalised header names of each delivery; two raw names
-    giving one name fail."""
-    return file_headers(files).select("file_id", header_names().alias("__names"))
-
-
-def with_header_names(parsed: DataFrame, files: DataFrame) -> DataFrame:
-    """``parsed`` records with their file's normalised names in ``__names``.
-
-    Names are computed once per file and broadcast when the number of files
-    (counted on the metadata column alone) is within
-    ``HEADER_NAMES_BROADCAST_MAX``; otherwise each record computes them.
-    """
-    n_files = files.select("file_id").limit(HEADER_NAMES_BROADCAST_MAX + 1).count()
-    if n_files > HEADER_NAMES_BROADCAST_MAX:
-        return parsed.withColumn("__names", header_names())
-    return parsed.join(F.broadcast(file_header_names(files)), "file_id")
+def parse_files(files: DataFrame) -> DataFrame:
+    """Records of every delivered file as written (see ``csv_records``)."""
+    return _parsed(files, csv_records.parse_deliveries, csv_records.RECORDS_DDL)
 
 
 def parse_archives(archives: DataFrame) -> DataFrame:
@@ -122,14 +86,6 @@ def parse_archives(archives: DataFrame) -> DataFrame:
                                                        ARCHIVE_PARSED_DDL)
 
 
-def header_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("record_index") == 0)
-
-
-def data_records(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("record_index") > 0)
-
-
 def cells(records: DataFrame, keys: list[str]) -> DataFrame:
     """One row per (record, header column): column_name as written, value verbatim."""
     exploded = records.select(*keys, "record_index", "fields",
@@ -138,73 +94,34 @@ def cells(records: DataFrame, keys: list[str]) -> DataFrame:
                            F.get(F.col("fields"), F.col("pos")).alias("value"))
 
 
-def header_names(file_key: Column | str = "file_id") -> Column:
-    """Normalised names of the row's header; two raw names giving one name fail.
-
-    The duplicate test is a hash set per row; only a failing row builds the
-    message naming the colliding headers.
-    """
-    names = normalize_names("header")
-    clashing = F.filter(
-        F.col("header"),
-        lambda h: F.size(F.filter(F.col("header"),
-                                  lambda g: normalize_name(g) == normalize_name(h))) > 1,
-    )
-    message = F.concat(
-        F.lit("headers '"), F.array_join(clashing, "', '"),
-        F.lit("' normalise to one name in "), F.lit(file_key if isinstance(file_key, str) else ""),
-        F.lit(" "), F.col(file_key).cast("string") if isinstance(file_key, str) else F.lit(""),
-    )
-    return F.when(F.size(F.array_distinct(names)) < F.size(names), F.raise_error(message)) \
-        .otherwise(names)
-
-
-def normalized_headers(parsed: DataFrame) -> DataFrame:
+def normalized_headers(files: DataFrame) -> DataFrame:
     """One row per header column of each file: position, raw and normalised name."""
-    heads = header_rows(parsed).select("file_id", "header", header_names().alias("names"))
-    return heads.select(
-        "file_id",
-        F.posexplode(F.arrays_zip("header", "names")).alias("pos", "h"),
-    ).select(
-        "file_id",
-        (F.col("pos") + 1).cast("int").alias("position"),
-        F.col("h.header").alias("raw_name"),
-        F.col("h.names").alias("column_name"),
-    )
-
-
-def _field(by_name: Column, name: str) -> Column:
-    return F.try_element_at(by_name, F.lit(name))
-
-
-def clean_records(parsed: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """Cleaned data records, wide: file keys, record_index, 25 text columns, notes, load_date.
-
-    Headers are normalised per file; a column the file lacks is NULL. Each cell
-    is NULL when empty, blank or a missing-value token, and otherwise kept
-    verbatim. ``load_date`` is the delivery's snapshot_date; a load_date
-    column in the file is not kept. Header-only files give no rows. ``files``,
-    the deliveries ``parsed`` came from, lets the names be computed once per
-    file (see ``with_header_names``).
+    heads = _parsed(files, csv_records.parse_headers, "header array<string>, names array<string>")
+    return heads.select("file_id", F.posexplode(F.arrays_zip("header", "names")).alias(
+        "pos", "h")).select(
+        "file_id", (F.col("pos") + 1).cast("int").alias("position"),
+        F.col("h.header").alias("raw_name"), F.col("h.names").alias("column_name"))
+
+
+def clean_files(files: DataFrame) -> DataFrame:
+    """Every delivered file cleaned, in one pass over its bytes.
+
+    Columns: file keys, record_index, names, 25 text columns, notes, load_date. A row
+    with record_index 0 opens each file and lists its column names; it has no data. A
+    cell is NULL when empty, blank or a missing-value token, and otherwise kept
+    verbatim. ``load_date`` is the delivery's snapshot_date; a load_date column in the
+    file is not kept. Two headers of one file that normalise to one name fail.
     """
-    records = data_records(parsed)
-    named = (with_header_names(records, files) if files is not None
-             else records.withColumn("__names", header_names()))
-    # The name-to-field map, and then each field, is computed once per record
-    # in its own projection; Catalyst keeps such non-trivial expressions there
-    # instead of inlining them into every use.
-    mapped = named.select(
-        "file_id", "file_name", "arrived_at", "record_index", "snapshot_date",
-        F.map_from_arrays(F.col("__names"), F.col("fields")).alias("__by_name"))
-    wanted = [*BRONZE_COLUMNS, NOTES]
-    fields = mapped.select(
-        "file_id", "file_name", "arrived_at", "record_index", "snapshot_date",
-        *[_field(F.col("__by_name"), c).alias(c) for c in wanted])
-    return fields.select(
-        "file_id", "file_name", "arrived_at", "record_index",
-        *[clean_cell(c).alias(c) for c in wanted],
-        F.col("snapshot_date").alias(LOAD_DATE),
-    )
+    parsed = _parsed(files, csv_records.parse_columns(TEXT_COLUMNS), ", ".join(
+        ["record_index bigint, names array<string>", *(f"`{c}` string" for c in TEXT_COLUMNS)]))
+    return parsed.select(
+        "file_id", "file_name", "arrived_at", "record_index", "names",
+        *[clean_cell(c).alias(c) for c in TEXT_COLUMNS], F.col("snapshot_date").alias(LOAD_DATE))
+
+
+def records_of(cleaned: DataFrame) -> DataFrame:
+    """The data records of ``clean_files``."""
+    return cleaned.where("record_index > 0").drop("names")
 
 
 def type_bronze(landed: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
 
 def write_partitioned(df: DataFrame, path: str, column: str = LOAD_DATE) -> DataFrame:
     """Write ``df`` as the whole table at ``path``, one folder per ``column`` value."""
-    df.write.mode("overwrite").partitionBy(column).parquet(path)
+    df.hint("rebalance", column).write.mode("overwrite").partitionBy(column).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -77,36 +77,30 @@ def guard_days(df: DataFrame, days: Iterable[date]) -> DataFrame:
 
 def write_dynamic(df: DataFrame, path: str, partition_by: tuple[str, ...], fmt: str = "parquet",
                   options: dict[str, str] | None = None) -> None:
-    """Overwrite only the partitions that ``df`` has rows for; others stay."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions that ``df`` has rows for; others stay.
+
+    Rows are gathered by partition first, so a partition gets few files.
+    """
+    (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .options(**(options or {})).partitionBy(*partition_by).format(fmt).save(path))
 
 
-def overwrite_days(df: DataFrame, path: str, days: Iterable[date]) -> None:
-    """Replace the ``load_date`` partitions ``days`` of the Parquet table at ``path``.
+def overwrite_days(df: DataFrame, path: str, days: Iterable[date], present: Iterable[date],
+                   fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
+    """Replace the ``load_date`` partitions ``days`` of the table at ``path`` by ``df``.
 
-    ``df`` is computed once, into a staging table partitioned by day under the
-    session's shared work folder; a row dated outside the target days fails
-    that write, before the table is touched. Staged days replace their
-    partitions in one dynamic-overwrite copy, which leaves every other
-    partition as it was. A target day without staged rows is emptied by writing
-    an empty frame straight into its folder.
+    ``present`` names the days that ``df`` has rows for. They are written once, in one
+    dynamic overwrite that leaves every other partition as it was; a row dated outside
+    ``days`` fails it before the table changes. The other days are emptied.
     """
     days = sorted(set(days))
     if not days:
         return
-    spark = df.sparkSession
-    staging = f"{work_folder(spark, 'staging')}/{LOAD_DATE}_parts"
-    guard_days(df, days).write.mode("overwrite").partitionBy(LOAD_DATE).parquet(staging)
-    staged = spark.read.schema(df.schema).parquet(staging).select(*df.columns)
-    present = days_with_rows(staged)
-    if present:
-        write_dynamic(staged, path, (LOAD_DATE,))
-    empty = spark.createDataFrame([], df.drop(LOAD_DATE).schema)
-    for day in days:
-        if day not in present:
-            empty.write.mode("overwrite").parquet(
-                f"{path.rstrip('/')}/{LOAD_DATE}={day.isoformat()}")
+    write_dynamic(guard_days(df, days), path, (LOAD_DATE,), fmt, options)
+    empty = df.sparkSession.createDataFrame([], df.drop(LOAD_DATE).schema)
+    for day in sorted(set(days) - set(present)):
+        empty.write.mode("overwrite").options(**(options or {})).format(fmt).save(
+            f"{path.rstrip('/')}/{LOAD_DATE}={day.isoformat()}")
 
 
 def read_days(spark: SparkSession, path: str, first: date, last: date) -> DataFrame:

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chanlake.operators.joins import broadcast_if_small
 from chanlake.operators.ranking import latest_per_key
 from chanlake.schemas import LOAD_DATE, SOURCE_FILES_TYPES, ddl
 from chanlake.sources import deliveries as dv
@@ -47,7 +46,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str, bronze_path: s
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
         write_dynamic(batch.select(*DELIVERY_META, tag), f"{state_dir}/deliveries",
                       ("batch_id",))
-        cleaned = dv.clean_records(dv.parse_files(batch), batch).select("*", tag)
+        cleaned = dv.records_of(dv.clean_files(batch)).select("*", tag)
         write_dynamic(cleaned, f"{state_dir}/records", (LOAD_DATE, "batch_id"))
     finally:
         batch.unpersist()
@@ -58,8 +57,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str, bronze_path: s
                             [F.col("arrived_at").desc(), F.col("file_id").desc()])
     records = (spark.read.parquet(f"{state_dir}/records")
                .where(F.col(LOAD_DATE).isin(*day_values))
-               .join(broadcast_if_small(chosen.select("file_id")), "file_id", "left_semi"))
-    overwrite_days(dv.type_bronze(records), bronze_path, days)
+               .join(chosen.select("file_id"), "file_id", "left_semi"))
+    overwrite_days(dv.type_bronze(records), bronze_path, days, _days(records, LOAD_DATE))
 
 
 def start_ingest(spark: SparkSession, source_dir: str, bronze_path: str, state_dir: str,

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import csv
 import io
-import re
 import zipfile
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -49,9 +48,20 @@ def parse_file(content: bytes, encoding: str):
     return parse_csv(content.decode(encoding))
 
 
-def normalize(name: str) -> str:
-    out = re.sub(r"[^a-z0-9]+", "_", name.strip().lower()).strip("_")
-    return out or "col"
+# Safe column names of delivered headers that are not such a name already.
+HEADER_NAMES = {
+    "gross tertiary education enrollment (%)": "gross_tertiary_education_enrollment",
+    "unemployment rate": "unemployment_rate",
+    "video views": "video_views",
+}
+
+
+def column_name(header: str) -> str:
+    """The expected name of a delivered header; letter case and outer spaces vary."""
+    plain = header.strip().lower()
+    name = HEADER_NAMES.get(plain, plain)
+    assert name in {*BRONZE_COLUMNS, "notes"}, header
+    return name
 
 
 def is_blank(value: str) -> bool:
@@ -77,7 +87,7 @@ def cells(files) -> list[tuple]:
 def cleaned_records(f) -> list[dict]:
     """Cleaned text records of one delivery keyed by bronze column (plus notes)."""
     header, records = parse_file(f["content"], f["encoding"])
-    names = [normalize(h) for h in header]
+    names = [column_name(h) for h in header]
     out = []
     for i, rec in enumerate(records, start=1):
         row = {c: None for c in [*BRONZE_COLUMNS, "notes"]}

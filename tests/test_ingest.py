@@ -43,21 +43,12 @@ def test_normalize_columns(spark, tables):
     want = []
     for f in files:
         header, _ = rf.parse_file(f["content"], f["encoding"])
-        want.extend((f["file_id"], i, h, rf.normalize(h)) for i, h in enumerate(header, start=1))
+        want.extend((f["file_id"], i, h, rf.column_name(h)) for i, h in enumerate(header, start=1))
     got = ingest.normalize_columns(spark, tables_dir)
     assert got.columns == ["file_id", "position", "raw_name", "column_name"]
     assert _bag(rows_of(got)) == _bag(want)
 
 
-def test_normalize_examples():
-    assert rf.normalize("video views") == "video_views"
-    assert rf.normalize(" Unemployment rate ") == "unemployment_rate"
-    assert rf.normalize("Gross tertiary education enrollment (%)") == \
-        "gross_tertiary_education_enrollment"
-    assert rf.normalize("Año") == "a_o"
-    assert rf.normalize("%%%") == "col"
-
-
 def test_na_tokens_to_null(spark, tables):
     tables_dir, files = tables
     want = [(f, i, c, None if v in rf.NA_TOKENS else v) for f, i, c, v in rf.cells(files)]
@@ -121,7 +112,7 @@ def _expected_types(files):
     present: dict = {}
     for f in rf.current_files(files):
         header, _ = rf.parse_file(f["content"], f["encoding"])
-        names = {rf.normalize(h) for h in header} & {*rf.BRONZE_COLUMNS, "notes"}
+        names = {rf.column_name(h) for h in header} & {*rf.BRONZE_COLUMNS, "notes"}
         present.setdefault(f["snapshot_date"], set()).update(names)
         for rec in rf.cleaned_records(f):
             for name in names:
@@ -267,3 +258,55 @@ def test_half_rounds_away_from_zero(spark, scratch):
                              '2.5,a,2.28E+11,"-2.5"')
     row = ingest.backfill_bronze(spark, folder).collect()[0]
     assert (row["rank"], row["subscribers"], row["uploads"]) == (3, 228000000000, -3)
+
+
+def _deliver(spark, folder, files):
+    """A made-up source_files table from (file_id, day of January, name, text, hour)."""
+    rows = [(i, dt.date(2024, 1, day), name, "utf-8", text.encode(), dt.datetime(2024, 1, 9, hour))
+            for i, day, name, text, hour in files]
+    spark.createDataFrame(rows, "file_id bigint, snapshot_date date, file_name string, "
+                          "encoding string, content binary, arrived_at timestamp").write.mode(
+        "overwrite").parquet(f"{folder}/source_files.parquet")
+    return spark.read.parquet(f"{folder}/source_files.parquet")
+
+
+def test_landing_a_day_again_replaces_it_whole(spark, scratch):
+    line = "rank,youtuber\n1,"
+    root = f"{scratch}/raw"
+
+    def land(n, days, files):
+        files = _deliver(spark, f"{scratch}/{n}", files)
+        days = [dt.date(2024, 1, d) for d in days]
+        ingest.land_days(ingest.current_cleaned(files, days, f"{scratch}/{n}"), root, days)
+        return sorted((r["load_date"].day, r["file_name"], r["youtuber"])
+                      for r in ingest.read_landing(spark, root).collect())
+
+    first = land(1, [1, 2], [(1, 1, "a.csv", line + "x", 1), (2, 1, "stats#2.csv", line + "y", 1),
+                             (3, 2, "c.csv", line + "z", 1)])
+    assert first == [(1, "a.csv", "x"), (1, "stats#2.csv", "y"), (2, "c.csv", "z")]
+    assert land(2, [1], [(1, 1, "a.csv", line + "x", 1)]) == [(1, "a.csv", "x"), (2, "c.csv", "z")]
+    replaced = [(1, 1, "stats#2.csv", line + "y", 1), (2, 1, "stats#2.csv", "rank,youtuber\n", 2)]
+    assert land(3, [1], replaced) == [(2, "c.csv", "z")]
+
+
+def test_long_fields_and_clashing_headers_without_records(spark, scratch):
+    _deliver(spark, scratch, [(1, 1, "a.csv", f'rank,youtuber\n1,"{"x" * 200_000}"', 1)])
+    assert len(ingest.clean_snapshot(spark, scratch).first()["youtuber"]) == 200_000
+    plan = ingest.dv.clean_files(ingest.read_source_files(spark, scratch))
+    assert plan._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    _deliver(spark, f"{scratch}/clash", [(1, 1, "a.csv", "Video Views,video_views\n", 1)])
+    with pytest.raises(Exception, match="normalise to one name"):
+        ingest.clean_snapshot(spark, f"{scratch}/clash")
+
+
+@pytest.mark.parametrize("number", ["12d", "0x1p3", "1e999", "Infinity", "NaN1"])
+def test_other_text_than_a_finite_number_fails_the_load(spark, scratch, number):
+    _deliver(spark, scratch, [(1, 1, "a.csv", f"rank,video views\n1,{number}", 1)])
+    with pytest.raises(Exception, match="not a number"):
+        ingest.backfill_bronze(spark, scratch)
+
+
+def test_each_day_gets_few_files(spark, small_dir):
+    files = ingest.table_scan(spark, small_dir).inputFiles()
+    days = Counter(re.search("load_date=([0-9-]+)", f)[1] for f in files)
+    assert len(days) > 50 and max(days.values()) <= 2

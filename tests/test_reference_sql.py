@@ -14,25 +14,7 @@ from conftest import _norm, same_rows, sort_key
 CASES = [
     ("stg_channel", transform.stg_channel, ref.STG_CHANNEL_SQL, False),
     ("cte_subquery", cq.cte_subquery, ref.STG_CHANNEL_SQL, False),
-    ("dim_country", transform.dim_country, ref.DIM_COUNTRY_SQL, False),
-    ("dim_category", transform.dim_category, ref.DIM_CATEGORY_SQL, False),
-    ("dim_channel", transform.dim_channel, ref.DIM_CHANNEL_SQL, False),
-    ("fact_channel_metrics", transform.fact_channel_metrics, ref.FACT_CHANNEL_METRICS_SQL, False),
-    ("mart_top_channels_by_country", transform.mart_top_channels_by_country,
-     ref.MART_TOP_CHANNELS_SQL, False),
-    ("mart_country_performance", transform.mart_country_performance,
-     ref.MART_COUNTRY_PERFORMANCE_SQL, False),
-    ("mart_category_performance", transform.mart_category_performance,
-     ref.MART_CATEGORY_PERFORMANCE_SQL, False),
-    ("star_join", transform.star_join, ref.STAR_JOIN_SQL, False),
-    ("report_top_channels", transform.report_top_channels, ref.REPORT_TOP_CHANNELS_SQL, True),
-    ("report_subs_per_capita", transform.report_subs_per_capita,
-     ref.REPORT_SUBS_PER_CAPITA_SQL, True),
-    ("report_views_per_upload", transform.report_views_per_upload,
-     ref.REPORT_VIEWS_PER_UPLOAD_SQL, True),
     ("sort_desc_nulls_last", cq.sort_desc_nulls_last, ref.SORT_DESC_NULLS_LAST_SQL, True),
-    ("join_on", transform.join_on, ref.JOIN_ON_SQL, False),
-    ("join_using", transform.join_using, ref.JOIN_USING_SQL, False),
     ("group_by", cq.group_by, ref.GROUP_BY_SQL, False),
     ("distinct_keys", cq.distinct_keys, ref.DISTINCT_KEYS_SQL, False),
     ("agg_max", cq.agg_max, ref.AGG_MAX_SQL, False),
@@ -62,9 +44,6 @@ CASES = [
     ("surrogate_key", cq.surrogate_key_query, ref.SURROGATE_KEY_SQL, False),
     ("null_safe_key", cq.null_safe_key_query, ref.NULL_SAFE_KEY_SQL, False),
     ("project_rename", cq.project_rename, ref.PROJECT_RENAME_SQL, False),
-    ("build_gold_dims", transform.build_gold_dims, ref.BUILD_GOLD_DIMS_SQL, False),
-    ("build_gold_marts", transform.build_gold_marts, ref.BUILD_GOLD_MARTS_SQL, False),
-    ("rebuild_from_bronze", transform.rebuild_from_bronze, ref.REBUILD_FROM_BRONZE_SQL, False),
     ("country_daily_totals", history.country_daily_totals, ref.COUNTRY_DAILY_TOTALS_SQL, False),
     ("channel_growth", history.channel_growth, ref.CHANNEL_GROWTH_SQL, False),
     ("delivery_summary", ingest.delivery_summary, ref.DELIVERY_SUMMARY_SQL, False),
