@@ -9,7 +9,7 @@ every one of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanlake.functions import checked_sum, null_safe_key, safe_divide, surrogate_key
@@ -187,3 +187,15 @@ def mart_category_performance(fact: DataFrame, dim_category: DataFrame) -> DataF
             F.avg("avg_views_per_upload").alias("avg_views_per_upload"),
         )
     )
+
+
+def category_share_by_country(silver: DataFrame) -> DataFrame:
+    """Each category's subscribers in a country, and their share of the country's.
+
+    Channels without a category form a row of their own; those without a country are
+    left out. The share is NULL when either sum is, or when the country's is 0.
+    """
+    totals = silver.where(F.col("country").isNotNull()).groupBy("country", "category").agg(
+        checked_sum("subscribers").alias("total_subscribers"))
+    of_country = F.sum("total_subscribers").over(Window.partitionBy("country"))
+    return totals.withColumn("subscriber_share", safe_divide("total_subscribers", of_country))

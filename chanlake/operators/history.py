@@ -59,3 +59,25 @@ def channel_growth(bronze: DataFrame) -> DataFrame:
         (F.col("subscribers") - F.lag("subscribers").over(w)).alias("subscriber_change"),
         (F.col("video_views") - F.lag("video_views").over(w)).alias("video_views_change"),
     )
+
+
+HISTORY_VALUES = {"channel_title": "title", "category": "category",
+                  "channel_type": "channel_type", "country": "country"}
+
+
+def channel_history(bronze: DataFrame) -> DataFrame:
+    """Periods in which a channel's title, category, type and country stayed the same.
+
+    A period starts on the channel's first listed day with its values and ends
+    (``valid_to``, exclusive) where the next one starts; the last one is open. Days
+    without the channel do not end a period. Blank names are dropped.
+    """
+    named = bronze.where(clean_text("youtuber").isNotNull())
+    daily = daily_channel_rows(named).select(
+        "channel", *[clean_text(raw).alias(c) for c, raw in HISTORY_VALUES.items()], LOAD_DATE)
+    days = Window.partitionBy("channel").orderBy(LOAD_DATE)
+    values = F.struct(*HISTORY_VALUES)
+    starts = daily.withColumn("before", F.lag(values).over(days)).where(
+        ~F.col("before").eqNullSafe(values))
+    return starts.select("channel", *HISTORY_VALUES, F.col(LOAD_DATE).alias("valid_from"),
+                         F.lead(LOAD_DATE).over(days).alias("valid_to"))

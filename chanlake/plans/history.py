@@ -1,6 +1,6 @@
 """Trend queries over the whole bronze history, one row per channel per day.
 
-Both take ``(spark, tables_dir)`` and read ``channel_snapshots.parquet``.
+All take ``(spark, tables_dir)`` and read ``channel_snapshots.parquet``.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chanlake.operators import history
 from chanlake.plans.transform import read_bronze
+from chanlake.sources.tables import replace_table, work_folder
 
 
 def country_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,3 +20,9 @@ def country_daily_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def channel_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each channel's subscriber and view change since its previous listed day."""
     return history.channel_growth(read_bronze(spark, tables_dir))
+
+
+def channel_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Since when, and until when, each channel had its title, category, type and country."""
+    return replace_table(history.channel_history(read_bronze(spark, tables_dir)),
+                         f"{work_folder(spark, 'history')}/gold/channel_history")

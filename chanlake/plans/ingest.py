@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from chanlake.functions import blank_to_null as blank_cell_to_null
 from chanlake.functions import na_tokens_to_null as token_cell_to_null
 from chanlake.functions import is_integer_literal, is_number_literal
+from chanlake.operators.silver import channel_key_text, stg_channel
 from chanlake.plans import transform
 from chanlake.schemas import BRONZE_COLUMNS, LOADED_BRONZE_TYPES, LOAD_DATE, NOTES, ddl
 from chanlake.sources import deliveries as dv
@@ -207,6 +208,24 @@ def backfill_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze_table(spark, path)
 
 
+def load_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze from every CSV member of all zip archives, by the day the member was changed."""
+    path = f"{work_folder(spark, 'archives')}/{BRONZE}"
+    members = dv.archived_files(read_table(spark, tables_dir, ARCHIVES))
+    write_partitioned(dv.type_bronze(dv.records_of(dv.clean_files(members))), path)
+    return read_bronze_table(spark, path)
+
+
+def load_csv_folder(spark: SparkSession, csv_folder: str) -> DataFrame:
+    """Bronze from the raw CSV files under ``csv_folder``, one subfolder yyyy-MM-dd a day.
+
+    ``extra_columns`` lists the columns of a record's file that bronze has no place for.
+    """
+    cleaned = dv.clean_files(dv.folder_files(spark, csv_folder), keep_extra=True)
+    return write_partitioned(dv.type_bronze(dv.records_of(cleaned), "extra_columns"),
+                             f"{work_folder(spark, 'csv-folder')}/{BRONZE}")
+
+
 # The bronze history as a day-partitioned table.
 
 def store_bronze(history: DataFrame, bronze_path: str) -> DataFrame:
@@ -243,11 +262,43 @@ def bronze_days_scan(spark: SparkSession, tables_dir: str, first: date = DEFAULT
 def partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace, in the stored bronze history, every day that has deliveries."""
     folder, path = _stored_history(spark, tables_dir, "overwrite")
-    files = read_source_files(spark, tables_dir)
+    replace_delivered_days(read_source_files(spark, tables_dir), path, folder)
+    return read_bronze_table(spark, path)
+
+
+def replace_delivered_days(files: DataFrame, bronze_path: str, folder: str) -> DataFrame:
+    """Replace every day of ``files`` in the bronze table; returns the cleaned new records."""
     days = delivery_days(files)
     records = dv.records_of(current_cleaned(files, days, folder))
-    overwrite_days(dv.type_bronze(records), path, days, days_with_rows(records))
-    return read_bronze_table(spark, path)
+    overwrite_days(dv.type_bronze(records), bronze_path, days, days_with_rows(records))
+    return records
+
+
+def merge_deliveries(silver: DataFrame, files: DataFrame, bronze_path: str,
+                     folder: str) -> DataFrame:
+    """Silver after the days of ``files`` were replaced in the bronze table.
+
+    Only channels that the new records name, or whose silver row came from a replaced
+    day, are worked out again from bronze; all other rows of ``silver`` stay. The result
+    is a new table under ``folder``.
+    """
+    records = replace_delivered_days(files, bronze_path, folder)
+    name = F.coalesce(F.lower("channel_name"), F.lit(""))
+    replaced = silver.join(files.select(F.col("snapshot_date").alias(LOAD_DATE)).distinct(),
+                           LOAD_DATE, "left_semi")
+    named = records.where("youtuber is not null").select(channel_key_text().alias("channel"))
+    touched = replace_table(named.union(replaced.select(name)).distinct(), f"{folder}/touched")
+    bronze = read_bronze_table(files.sparkSession, bronze_path)
+    again = bronze.join(touched, channel_key_text() == touched["channel"], "left_semi")
+    kept = silver.join(touched, name == touched["channel"], "left_anti")
+    return replace_table(kept.unionByName(stg_channel(again)), f"{folder}/silver/merged")
+
+
+def merge_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored silver of the bronze history, brought up to date with all deliveries."""
+    folder, path = _stored_history(spark, tables_dir, "merge")
+    silver = transform.write_silver(read_bronze_table(spark, path), folder)
+    return merge_deliveries(silver, read_source_files(spark, tables_dir), path, folder)
 
 
 # Type detection.

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from chanlake.operators import gold, reports
+from chanlake.operators.key_checks import check_keys
 from chanlake.operators.silver import stg_channel as silver_rows
 from chanlake.sources.tables import read_table, replace_table, work_folder
 
@@ -226,3 +227,13 @@ def rebuild_from_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
                ("dim_country", t.dim_country), ("dim_category", t.dim_category),
                ("fact_channel_metrics", t.fact), *marts.items()]
     return table_counts(written)
+
+
+def category_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's share of a country's subscribers in the latest silver."""
+    return gold.category_share_by_country(_silver(spark, tables_dir)[0])
+
+
+def check_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the dimensions and the fact, then count the rows that fail each key check."""
+    return check_keys(_some_gold(spark, tables_dir, *GOLD_BUILDERS))

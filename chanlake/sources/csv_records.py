@@ -15,6 +15,7 @@ import re
 import sys
 import zipfile
 from collections.abc import Iterator
+from datetime import date
 from itertools import chain, islice
 
 import pyarrow as pa
@@ -89,6 +90,7 @@ HEADER = pa.field("header", pa.list_(pa.string()))
 NAMES = pa.field("names", pa.list_(pa.string()))
 INDEX = pa.field("record_index", pa.int64())
 FIELDS = pa.field("fields", pa.list_(pa.string()))
+EXTRA = ("extra_names", "extra_values")
 
 
 def parse_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,25 +107,55 @@ def parse_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                             [HEADER, NAMES])
 
 
-def parse_columns(wanted: list[str]):
+def parse_columns(wanted: list[str], dropped: str | None = None):
     """A parser that gives each delivered file's ``wanted`` columns, by their safe names.
 
+    With ``dropped``, each record also lists its other columns, by name and without the
+    one called ``dropped``, in ``extra_names`` and ``extra_values``.
+
     Each file starts with a row of record_index 0 that holds its column names in
     ``names``; records follow from 1. A column that the file lacks is None.
     """
     columns = [INDEX, NAMES, *(pa.field(name, pa.string()) for name in wanted)]
+    if dropped:
+        columns += [pa.field(name, pa.list_(pa.string())) for name in EXTRA]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, types, header, records, where in _deliveries(batches):
             names = safe_names(header, where)
             places = [names.index(c) if c in names else len(names) for c in wanted]
-            rows = ((n, None, *map([*record, None].__getitem__, places))
+            extra = sorted({*names} - {*wanted, dropped}) if dropped else []
+            extra_places = [names.index(c) for c in extra]
+            rows = ((n, None, *map([*record, None].__getitem__, places),
+                     *([extra, [record[i] for i in extra_places]] if dropped else []))
                     for n, record in enumerate(records, start=1))
-            first = (0, names, *[None] * len(wanted))
+            first = (0, names, *[None] * (len(columns) - 2))
             yield from _batches(keys, types, chain([first], rows), columns)
     return run
 
 
+def _csv_members(content: bytes) -> Iterator[tuple[zipfile.ZipInfo, bytes]]:
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for info in archive.infolist():
+            if not info.is_dir() and info.filename.endswith(".csv"):
+                yield info, archive.read(info)
+
+
+def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every ``.csv`` member of each zip archive (archive_id, uploaded_at, content) as a
+    delivered file of the day on which the member was last changed."""
+    for batch in batches:
+        arrived = batch.schema.field("uploaded_at")
+        for archive_id, uploaded_at, content in zip(*(batch.column(c) for c in (
+                "archive_id", "uploaded_at", "content"))):
+            for info, data in _csv_members(content.as_py()):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([archive_id.as_py()], pa.int64()),
+                     pa.array([date(*info.date_time[:3])]), pa.array([info.filename]),
+                     pa.array([uploaded_at.as_py()], arrived.type), pa.array(["utf-8"]),
+                     pa.array([data], pa.binary())], [*DELIVERY_KEYS, "encoding", "content"])
+
+
 def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records of every ``.csv`` member of each zip archive (archive_id, content);
     other members, such as a README, are skipped."""
@@ -131,12 +163,9 @@ def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         types = [batch.schema.field("archive_id"), pa.field("member", pa.string())]
         for archive_id, content in zip(batch.column("archive_id").to_pylist(),
                                        batch.column("content")):
-            with zipfile.ZipFile(io.BytesIO(content.as_py())) as archive:
-                for info in archive.infolist():
-                    if info.is_dir() or not info.filename.endswith(".csv"):
-                        continue
-                    header, records = open_csv(archive.read(info), "utf-8",
-                                               f"archive {archive_id} member {info.filename}")
-                    rows = ((n, header, r) for n, r in enumerate(records, start=1))
-                    yield from _batches([archive_id, info.filename], types,
-                                        rows if header else iter([]), [INDEX, HEADER, FIELDS])
+            for info, data in _csv_members(content.as_py()):
+                header, records = open_csv(data, "utf-8",
+                                           f"archive {archive_id} member {info.filename}")
+                rows = ((n, header, r) for n, r in enumerate(records, start=1))
+                yield from _batches([archive_id, info.filename], types,
+                                    rows if header else iter([]), [INDEX, HEADER, FIELDS])

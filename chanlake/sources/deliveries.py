@@ -8,7 +8,7 @@ cell cleaning, typing and writing are Spark expressions on the result.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.functions import clean_cell, to_double, to_int64
@@ -103,7 +103,24 @@ def normalized_headers(files: DataFrame) -> DataFrame:
         F.col("h.header").alias("raw_name"), F.col("h.names").alias("column_name"))
 
 
-def clean_files(files: DataFrame) -> DataFrame:
+def archived_files(archives: DataFrame) -> DataFrame:
+    """The CSV members of zip archives as deliveries, ``file_id`` being the archive's."""
+    cols = archives.select("archive_id", "uploaded_at", "content")
+    return spread_files(cols, "archive_id").mapInArrow(
+        csv_records.unpack_archives, KEYS_DDL + "encoding string, content binary")
+
+
+def folder_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The UTF-8 files of a folder as deliveries; each lies in a subfolder yyyy-MM-dd, its day."""
+    files = spark.read.format("binaryFile").load(f"{folder.rstrip('/')}/*/*")
+    day = F.regexp_extract("path", r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/[^/]+$", 1)
+    return files.select(
+        F.xxhash64("path").alias("file_id"), day.cast("date").alias("snapshot_date"),
+        F.element_at(F.split("path", "/"), -1).alias("file_name"), F.lit("utf-8").alias("encoding"),
+        "content", F.col("modificationTime").alias("arrived_at"))
+
+
+def clean_files(files: DataFrame, keep_extra: bool = False) -> DataFrame:
     """Every delivered file cleaned, in one pass over its bytes.
 
     Columns: file keys, record_index, names, 25 text columns, notes, load_date. A row
@@ -111,12 +128,21 @@ def clean_files(files: DataFrame) -> DataFrame:
     cell is NULL when empty, blank or a missing-value token, and otherwise kept
     verbatim. ``load_date`` is the delivery's snapshot_date; a load_date column in the
     file is not kept. Two headers of one file that normalise to one name fail.
+
+    ``keep_extra`` gives ``extra_columns`` in place of notes: name and cleaned value of
+    every column of the file beside the 25, ordered by name.
     """
-    parsed = _parsed(files, csv_records.parse_columns(TEXT_COLUMNS), ", ".join(
-        ["record_index bigint, names array<string>", *(f"`{c}` string" for c in TEXT_COLUMNS)]))
-    return parsed.select(
+    wanted = BRONZE_COLUMNS if keep_extra else TEXT_COLUMNS
+    columns = ["record_index bigint, names array<string>", *(f"`{c}` string" for c in wanted)]
+    extra = []
+    if keep_extra:
+        columns += [f"{c} array<string>" for c in csv_records.EXTRA]
+        extra = [F.zip_with(*csv_records.EXTRA, lambda name, value: F.struct(
+            name.alias("name"), clean_cell(value).alias("value"))).alias("extra_columns")]
+    parser = csv_records.parse_columns(wanted, LOAD_DATE if keep_extra else None)
+    return _parsed(files, parser, ", ".join(columns)).select(
         "file_id", "file_name", "arrived_at", "record_index", "names",
-        *[clean_cell(c).alias(c) for c in TEXT_COLUMNS], F.col("snapshot_date").alias(LOAD_DATE))
+        *[clean_cell(c).alias(c) for c in wanted], *extra, F.col("snapshot_date").alias(LOAD_DATE))
 
 
 def records_of(cleaned: DataFrame) -> DataFrame:
@@ -124,12 +150,13 @@ def records_of(cleaned: DataFrame) -> DataFrame:
     return cleaned.where("record_index > 0").drop("names")
 
 
-def type_bronze(landed: DataFrame) -> DataFrame:
+def type_bronze(landed: DataFrame, extra: str = NOTES) -> DataFrame:
     """Cast landed text to bronze's pinned types.
 
     rank, subscribers and uploads become bigint, rounded half away from zero
     ('2006.0' is 2006, '2.28E+11' is 228000000000); other numbers become
-    double; text is unchanged. A malformed or out-of-range number fails.
+    double; text and the column ``extra`` are unchanged. A malformed or out-of-range
+    number fails.
     """
     typed = []
     for name, dtype in BRONZE_TYPES:
@@ -139,4 +166,4 @@ def type_bronze(landed: DataFrame) -> DataFrame:
             typed.append(to_double(name).alias(name))
         else:
             typed.append(F.col(name))
-    return landed.select(*typed, F.col(NOTES), F.col(LOAD_DATE))
+    return landed.select(*typed, F.col(extra), F.col(LOAD_DATE))

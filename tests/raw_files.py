@@ -57,8 +57,8 @@ HEADER_NAMES = {
 
 
 def column_name(header: str) -> str:
-    """The expected name of a delivered header; letter case and outer spaces vary."""
-    plain = header.strip().lower()
+    """The expected name of a delivered header; letter case and spaces vary."""
+    plain = " ".join(header.lower().split())
     name = HEADER_NAMES.get(plain, plain)
     assert name in {*BRONZE_COLUMNS, "notes"}, header
     return name

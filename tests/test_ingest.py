@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import io
+import pathlib
 import re
+import zipfile
 from collections import Counter
 
 import pytest
 
 from chanlake.plans import ingest, transform
-from conftest import _norm, rows_of, same_rows
+from compared_rows import _norm, rows_of, same_rows
 
 import raw_files as rf
 
@@ -310,3 +313,52 @@ def test_each_day_gets_few_files(spark, small_dir):
     files = ingest.table_scan(spark, small_dir).inputFiles()
     days = Counter(re.search("load_date=([0-9-]+)", f)[1] for f in files)
     assert len(days) > 50 and max(days.values()) <= 2
+
+
+def test_load_archives(spark, small_dir, odd_dir):
+    for tables_dir in (small_dir, odd_dir):
+        members = []
+        for a in spark.read.parquet(f"{tables_dir}/archive_uploads.parquet").collect():
+            with zipfile.ZipFile(io.BytesIO(a["content"])) as archive:
+                members += [{"file_name": (a["archive_id"], n), "arrived_at": 0, "encoding": "utf-8",
+                             "snapshot_date": dt.date(*m.date_time[:3]), "content": archive.read(m)}
+                            for n, m in enumerate(archive.infolist())
+                            if m.filename.endswith(".csv")]
+        got = ingest.load_archives(spark, tables_dir)
+        assert got.columns == [*rf.BRONZE_COLUMNS, "notes", "load_date"]
+        assert _bag(rows_of(got)) == _bag(rf.typed_bronze(members))
+
+
+def test_load_csv_folder_keeps_extra_columns(spark, scratch):
+    """Made-up files of two days."""
+    texts = {"2024-01-01/a.csv": "Rank,Zone,youtuber,Notes,load date\n1,N/A,x,hé,2020-01-01\n",
+             "2024-01-02/a.csv": "youtuber,rank\n y ,2\n y ,2\n", "2024-01-02/b.csv": "rank\n"}
+    for name, text in texts.items():
+        path = pathlib.Path(scratch, "raw", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, "utf-8")
+    got = ingest.load_csv_folder(spark, f"{scratch}/raw").select(
+        "rank", "youtuber", "extra_columns", "load_date").orderBy("rank").collect()
+    second = (2, " y ", [], dt.date(2024, 1, 2))
+    assert [tuple(r) for r in got] == [
+        (1, "x", [("notes", "hé"), ("zone", None)], dt.date(2024, 1, 1)), second, second]
+
+
+def test_merge_silver_equals_a_rebuild(spark, small_dir, odd_dir):
+    for tables_dir in (small_dir, odd_dir):
+        rebuilt = ingest.stg_channel(ingest.partition_overwrite(spark, tables_dir))
+        assert same_rows(rows_of(ingest.merge_silver(spark, tables_dir)), rows_of(rebuilt))
+
+
+def test_merging_again_changes_nothing_and_lost_channels_go(spark, scratch):
+    head = "rank,youtuber,subscribers\n"
+    old = _deliver(spark, f"{scratch}/old", [(1, 1, "a.csv", head + "1,Ann,5\n2,Bo,6", 1),
+                                             (2, 2, "a.csv", head + "1,ann,7\n2,Cy,8", 1)])
+    bronze = f"{scratch}/bronze"
+    silver = ingest.stg_channel(ingest.backfill(old, bronze))
+    silver = ingest.replace_table(silver, f"{scratch}/silver")
+    new = _deliver(spark, f"{scratch}/new", [(3, 2, "a.csv", head + "1,Dee,9", 2)])
+    for n in range(2):
+        silver = ingest.merge_deliveries(silver, new, bronze, f"{scratch}/merge{n}")
+        assert sorted(silver.select("channel_name", "subscribers").collect()) == [
+            ("Ann", 5), ("Bo", 6), ("Dee", 9)]

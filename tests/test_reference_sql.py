@@ -9,7 +9,7 @@ from chanlake.plans import channel_queries as cq
 from chanlake.plans import history, ingest, transform
 from chanlake.plans import reference_sql as ref
 
-from conftest import _norm, same_rows, sort_key
+from compared_rows import _norm, same_rows, sort_key
 
 CASES = [
     ("stg_channel", transform.stg_channel, ref.STG_CHANNEL_SQL, False),

@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from chanlake.plans import transform
+from chanlake.plans import history, transform
 from chanlake.schemas import BRONZE_TYPES, LOAD_DATE
 
 FIELDS = ("rank", "youtuber", "category", "channel_type", "country", "abbreviation",
@@ -41,7 +41,7 @@ def tables(spark, scratch):
 
 
 def picked(df, *columns):
-    return [tuple(r) for r in df.select(*columns).collect()]
+    return [tuple(r) for r in df.selectExpr(*columns).collect()]
 
 
 def test_dimensions_and_fact(spark, tables):
@@ -108,3 +108,36 @@ def test_ties_in_a_country_go_by_name_and_end_at_ten(spark, tables):
     top = transform.mart_top_channels_by_country(spark, tables(more=more)).where(
         "country = 'Chile'").orderBy("country_rank")
     assert picked(top, "channel_name") == [(f"T{n:02}",) for n in range(1, 11)]
+
+
+def test_category_shares(spark, tables):
+    shares = transform.category_share_by_country(spark, tables([(9, "subscribers", None)]))
+    assert set(map(tuple, shares.collect())) == {
+        ("India", "Music", 150, 1.0), ("Brazil", "Games", 0, 0.0), ("Brazil", None, 80, 1.0),
+        ("Samoa", "Music", None, None)}
+
+
+def test_key_checks(spark, tables):
+    def failing(folder):
+        found = transform.check_gold(spark, folder).collect()
+        assert len(found) == 11
+        return {tuple(r) for r in found if r["failing_rows"]}
+    # Echo has no country; Delta has neither category nor channel type.
+    unknown = {("fact_channel_metrics", key, "relationship", 1) for key in (
+        "country_key", "category_key")}
+    assert failing(tables()) == unknown
+    assert failing(tables([(9, "country", "INDIA"), (8, "youtuber", " ")])) == unknown | {
+        ("dim_country", "country_key", "unique", 2), ("dim_channel", "channel_key", "not_null", 1),
+        ("fact_channel_metrics", "channel_key", "not_null", 1)}
+
+
+def test_channel_history(spark, tables):
+    more = [(3, 1, "ALPHA", "Games", "Music", "India", "IN", 1, 1.0, 1, 1.0),
+            (5, 1, "Alpha", " Games", "Music", "India", "IN", 1, 1.0, 1, 1.0),
+            (7, 1, "Alpha", "Music", "Music", "India", "IN", 1, 1.0, 1, 1.0),
+            (7, 1, " ", "Music", "Music", "India", "IN", 1, 1.0, 1, 1.0)]
+    found = history.channel_history(spark, tables(more=more))
+    assert found.where("channel = ''").count() == 0
+    assert picked(found.where("channel = 'alpha'").orderBy("valid_from"), "category",
+                  "day(valid_from)", "day(valid_to)") == [
+        ("Music", 1, 3), ("Games", 3, 7), ("Music", 7, None)]
