@@ -2,8 +2,8 @@
 
 E-mail and IP addresses, card and phone numbers are found by their form. Masking them
 is not enough where another word points to the same person, so the corpus is asked how
-much each word near an identifier says about it. With probabilities over documents, a
-term t reveals the share
+much each word of a text with an identifier says about it. With probabilities over distinct
+texts, a term t reveals the share
 
     log(p(e, t) / (p(e) p(t))) / -log p(e)
 
@@ -30,11 +30,8 @@ from chanlake.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
-# Words on each side of an identifier that count as its context.
-CONTEXT_WORDS = 8
-CONTEXT_CHARS = 160
-# Different contexts in which a term must meet an identifier before it is judged.
-LEAST_CONTEXTS = 3
+# Different texts in which a term must meet an identifier before it is judged.
+LEAST_TEXTS = 3
 THRESHOLD = 0.9
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -84,16 +81,9 @@ def identifiers(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
-def context(text: str, start: int, end: int) -> list[str]:
-    """The distinct lower-case words next to a span."""
-    before = text[max(0, start - CONTEXT_CHARS):start]
-    if start > CONTEXT_CHARS:
-        before = before.partition(" ")[2]
-    after = text[end:end + CONTEXT_CHARS]
-    if end + CONTEXT_CHARS < len(text):
-        after = after.rpartition(" ")[0]
-    words = WORD.findall(before)[-CONTEXT_WORDS:] + WORD.findall(after)[:CONTEXT_WORDS]
-    return sorted({w.lower() for w in words})
+def terms_of(text: str) -> list[str]:
+    """The distinct lower-case words of a text."""
+    return sorted({w.lower() for w in WORD.findall(text)})
 
 
 def _detect(text: str):
@@ -101,22 +91,23 @@ def _detect(text: str):
         next_row = TaskContext.get().partitionId() << 36
         spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()),
                                          ("end", pa.int32())]))
-        near_type = pa.list_(pa.struct([("entity", pa.int64()), ("terms", pa.list_(pa.string()))]))
         for batch in batches:
             doc = batch.column(0)
-            spans, near = [], []
+            spans, entities, digests = [], [], []
             for value in pc.fill_null(doc.field(text), ""):
                 value = value.as_py()
                 found = identifiers(value)
                 spans.append([dict(zip(("kind", "start", "end"), s)) for s in found])
-                near.append([
-                    {"entity": xxhash.xxh3_64_intdigest(f"{kind}:{value[a:b].lower()}") - (1 << 63),
-                     "terms": context(value, a, b)} for kind, a, b in found])
+                entities.append(sorted({
+                    xxhash.xxh3_64_intdigest(f"{kind}:{value[a:b].lower()}") - (1 << 63)
+                    for kind, a, b in found}))
+                digests.append(xxhash.xxh3_128_digest(value))
             rows = np.arange(next_row, next_row + batch.num_rows)
             next_row += batch.num_rows
             yield pa.RecordBatch.from_arrays(
-                [doc, pa.array(rows), pa.array(spans, spans_type), pa.array(near, near_type)],
-                ["doc", "row", "spans", "near"])
+                [doc, pa.array(rows), pa.array(spans, spans_type),
+                 pa.array(entities, pa.list_(pa.int64())), pa.array(digests, pa.binary())],
+                ["doc", "row", "spans", "entities", "digest"])
     return run
 
 
@@ -126,29 +117,44 @@ def _share(together: Column, entity_docs: Column, term_docs: Column, total: floa
     return F.log(total / apart) / F.log(total / F.least(entity_docs, F.lit(total - 1)))
 
 
-def revealing_terms(found: DataFrame, text: str, least_contexts: int = LEAST_CONTEXTS,
+def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        terms = [terms_of(value.as_py() or "") for value in batch.column("text")]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("entities"), pa.array(terms, pa.list_(pa.string()))],
+            ["entities", "terms"])
+
+
+def revealing_terms(found: DataFrame, text: str, least_texts: int = LEAST_TEXTS,
                     threshold: float = THRESHOLD) -> DataFrame:
     """entity, term and the share of the entity's information that the term reveals.
 
-    Equal contexts count once, so copies of a document are no evidence. A term is in at
-    least the documents where it stands next to any identifier; pairs that this already
-    rules out, such as those of common words, are left out before the terms that remain
-    are counted in the whole corpus.
+    All counts are of distinct texts, so copies of a document neither give nor hide
+    evidence. Identifiers in fewer than ``least_texts`` texts cannot have a term. A term is
+    in at least the texts that hold any identifier with it; pairs that this already rules
+    out, such as those of common words, are left out before the terms that remain are
+    counted in the whole corpus.
     """
-    total = float(max(2, found.count()))
-    near = found.select("row", F.explode("near").alias("n")).select("row", "n.entity", "n.terms")
-    contexts = near.where(F.size("terms") > 0).select("entity", "terms").distinct()
-    together = contexts.select("entity", F.explode("terms").alias("term")).groupBy(
-        "entity", "term").agg(F.count(F.lit(1)).alias("together")).where(
-        F.col("together") >= least_contexts)
-    entities = contexts.groupBy("entity").agg(F.count(F.lit(1)).alias("entity_docs"))
-    beside = near.select("row", F.explode("terms").alias("term")).distinct().groupBy("term").agg(
+    row = found.groupBy("digest").agg(F.min("row").alias("row"))
+    firsts = stored(row.select("row"), "distinct-texts")
+    total = float(max(2, firsts.count()))
+    texts = found.select("row", "entities", F.col("doc").getField(text).alias("text")).join(
+        firsts, "row", "left_semi")
+    holding = stored(texts.where(F.size("entities") > 0).select("entities", "text").mapInArrow(
+        _terms, "entities array<long>, terms array<string>"), "terms-with-identifiers")
+    entities = holding.select(F.explode("entities").alias("entity")).groupBy("entity").agg(
+        F.count(F.lit(1)).alias("entity_docs")).where(F.col("entity_docs") >= least_texts)
+    beside = holding.select(F.explode("terms").alias("term")).groupBy("term").agg(
         F.count(F.lit(1)).alias("beside_docs"))
+    together = holding.select(F.explode("entities").alias("entity"), "terms").join(
+        entities.select("entity"), "entity", "left_semi").select(
+        "entity", F.explode("terms").alias("term")).groupBy("entity", "term").agg(
+        F.count(F.lit(1)).alias("together")).where(F.col("together") >= least_texts)
     likely = stored(together.join(entities, "entity").join(beside, "term").where(_share(
         F.col("together"), F.col("entity_docs"), F.col("beside_docs"), total) >= threshold),
         "likely-terms")
-    words = found.select(F.explode(F.array_distinct(F.split(
-        F.lower(F.col("doc").getField(text)), r"[^\p{L}]+"))).alias("term"))
+    words = texts.select(F.explode(F.array_distinct(F.split(
+        F.lower("text"), r"[^\p{L}]+"))).alias("term"))
     in_docs = words.join(likely.select("term").distinct(), "term").groupBy("term").agg(
         F.count(F.lit(1)).alias("term_docs"))
     return likely.join(in_docs, "term").select("entity", "term", _share(
@@ -195,9 +201,9 @@ def protect(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -
     """
     found = stored(map_rows(
         docs, _detect(text), f"row long, spans {SPAN}, "
-        "near array<struct<entity: long, terms: array<string>>>"), "identifiers")
+        "entities array<long>, digest binary"), "identifiers")
     reveal = stored(revealing_terms(found, text, threshold=threshold), "revealing-terms")
-    terms = stored(found.select("row", F.explode("near.entity").alias("entity"))
+    terms = stored(found.select("row", F.explode("entities").alias("entity"))
                    .join(reveal, "entity").groupBy("row")
                    .agg(F.collect_set("term").alias("terms")), "terms-by-row")
     both = found.select("doc", "row", "spans").join(terms, "row", "left").select(

@@ -75,3 +75,12 @@ def test_copies_are_no_evidence_and_empty_tables_pass(make_docs):
     docs = pd.protect(make_docs(rows + [(i, "nothing here") for i in range(50, 90)]))
     assert {s["kind"] for r in docs.collect() for s in r["spans"]} == {"email"}
     assert pd.protect(make_docs([])).count() == 0
+
+
+def test_copies_do_not_hide_a_term(make_docs):
+    """A name in three texts with an address, one of them copied many times."""
+    rows = [(i, f"{w} Smithson of eve@mail.example") for i, w in enumerate(["one", "two", "six"])]
+    rows += [(i, rows[0][1]) for i in range(10, 200)]
+    rows += [(i, f"nothing here {'abcdefghij'[i % 10] * (3 + i // 10)}") for i in range(200, 500)]
+    masked = pd.mask_personal_data(make_docs(rows)).where("doc_id < 200").collect()
+    assert len(masked) == 193 and all("Smithson" not in r["text"] for r in masked)
