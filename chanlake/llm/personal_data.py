@@ -135,13 +135,11 @@ def revealing_terms(found: DataFrame, text: str, least_texts: int = LEAST_TEXTS,
     out, such as those of common words, are left out before the terms that remain are
     counted in the whole corpus.
     """
-    row = found.groupBy("digest").agg(F.min("row").alias("row"))
-    firsts = stored(row.select("row"), "distinct-texts")
-    total = float(max(2, firsts.count()))
-    texts = found.select("row", "entities", F.col("doc").getField(text).alias("text")).join(
-        firsts, "row", "left_semi")
-    holding = stored(texts.where(F.size("entities") > 0).select("entities", "text").mapInArrow(
-        _terms, "entities array<long>, terms array<string>"), "terms-with-identifiers")
+    total = float(max(2, found.select("digest").distinct().count()))
+    texts = found.select("digest", "entities", F.col("doc").getField(text).alias("text"))
+    holding = stored(texts.where(F.size("entities") > 0).dropDuplicates(["digest"]).select(
+        "entities", "text").mapInArrow(_terms, "entities array<long>, terms array<string>"),
+        "terms-with-identifiers")
     entities = holding.select(F.explode("entities").alias("entity")).groupBy("entity").agg(
         F.count(F.lit(1)).alias("entity_docs")).where(F.col("entity_docs") >= least_texts)
     beside = holding.select(F.explode("terms").alias("term")).groupBy("term").agg(
@@ -153,9 +151,9 @@ def revealing_terms(found: DataFrame, text: str, least_texts: int = LEAST_TEXTS,
     likely = stored(together.join(entities, "entity").join(beside, "term").where(_share(
         F.col("together"), F.col("entity_docs"), F.col("beside_docs"), total) >= threshold),
         "likely-terms")
-    words = texts.select(F.explode(F.array_distinct(F.split(
+    words = texts.select("digest", F.explode(F.array_distinct(F.split(
         F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-    in_docs = words.join(likely.select("term").distinct(), "term").groupBy("term").agg(
+    in_docs = words.join(likely.select("term").distinct(), "term").distinct().groupBy("term").agg(
         F.count(F.lit(1)).alias("term_docs"))
     return likely.join(in_docs, "term").select("entity", "term", _share(
         F.col("together"), F.col("entity_docs"), F.col("term_docs"), total).alias("share")).where(

@@ -84,3 +84,11 @@ def test_copies_do_not_hide_a_term(make_docs):
     rows += [(i, f"nothing here {'abcdefghij'[i % 10] * (3 + i // 10)}") for i in range(200, 500)]
     masked = pd.mask_personal_data(make_docs(rows)).where("doc_id < 200").collect()
     assert len(masked) == 193 and all("Smithson" not in r["text"] for r in masked)
+
+
+def test_a_term_far_from_the_identifier_is_masked(make_docs):
+    far = " ".join(["filler"] * 60)
+    rows = [(i, f"Smithson {far} {'abcdef'[i] * 4} eve@mail.example") for i in range(6)]
+    rows += [(i, f"filler {'abcdefghij'[i % 10] * (5 + i // 10)}") for i in range(100, 300)]
+    masked = pd.mask_personal_data(make_docs(rows)).where("doc_id < 100").collect()
+    assert all("Smithson" not in r["text"] and "filler" in r["text"] for r in masked)
