@@ -31,23 +31,25 @@ WINDOW_BYTES = 200
 GRAM_BYTES = 32
 # Least bytes sorted together, and the most that the pieces of one gram may have.
 BLOCK_BYTES = 1 << 20
-GRAM_LIMIT = 4 << 20
+GRAM_LIMIT = 1 << 20
 # Windows in one piece: long runs of one gram, as in a text of one letter, are cut.
 PIECE_WINDOWS = 1024
 
 ODD = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-PLACED_DDL = "id binary, start int, copies long, gram long, piece_id binary, piece binary"
 
 
 def gram_hashes(text: bytes, width: int) -> np.ndarray:
-    """Hash of the ``width`` bytes from each place on."""
-    hashes, done = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * ODD[0], 1
+    """Hash of the ``width`` bytes (at least eight) from each place on."""
+    if len(text) < width:
+        return np.array([], np.int64)
+    hashes, done = np.ndarray(len(text) - 7, "<u8", text, strides=(1,)) * ODD[0], 8
+    hashes ^= hashes >> np.uint64(32)
     while done < width:
         step = min(done, width - done)
-        left, right = hashes[:-step], hashes[step:]
-        hashes = (left ^ (left >> np.uint64(29))) * ODD[1] ^ right * ODD[0] ^ right >> np.uint64(32)
+        hashes = hashes[:-step] * ODD[1] + hashes[step:]
+        hashes ^= hashes >> np.uint64(29)
         done += step
-    return (hashes ^ hashes >> np.uint64(31)).view(np.int64)
+    return (hashes * ODD[0]).view(np.int64)
 
 
 def pieces(hashes: np.ndarray, grams: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -77,7 +79,8 @@ def _grams(window: int):
             for row, (text, copies) in enumerate(zip(batch.column("text"), batch.column("copies"))):
                 hashes = gram_hashes(text.as_py(), GRAM_BYTES)
                 own = np.unique(pieces(hashes, window - GRAM_BYTES + 1)[0])
-                hashes.sort()
+                # No other gram counts, and most have a higher hash than these.
+                hashes = np.sort(hashes[hashes <= own.max(initial=-1 << 63)])
                 rows.append(np.full(len(own), row))
                 grams.append(own)
                 times.append(copies.as_py() * (np.searchsorted(hashes, own, "right")
@@ -167,30 +170,25 @@ def _placed(rows: DataFrame, window: int, width: int) -> DataFrame:
     """The pieces of ``rows`` with their places, stored."""
     cut = rows.mapInArrow(_cut(window, width),
                           "id binary, start int, copies long, gram long, piece binary")
-    return stored(cut.withColumn("piece_id", _id_of("piece")), "text-pieces")
+    return stored(cut.withColumns({"piece_id": _id_of("piece"), "bytes": F.octet_length("piece")}),
+                  "text-pieces")
 
 
-def _distinct(placed: DataFrame) -> DataFrame:
-    return stored(placed.groupBy("gram", "piece").agg(F.sum("copies").alias("copies"))
-                  .withColumn("piece_id", _id_of("piece")), "distinct-pieces")
-
-
-def _dealt(placed: DataFrame, window: int) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Pieces with their places, and distinct pieces, no gram having more than GRAM_LIMIT.
+def _dealt(placed: DataFrame, window: int) -> Iterator[DataFrame]:
+    """``placed`` in parts in which the distinct pieces of no gram exceed GRAM_LIMIT.
 
     Grams that have more are taken again, at a length that halves the windows of a piece.
     At the length of a window, a gram has equal windows only.
     """
     width = GRAM_BYTES
     while True:
-        distinct = _distinct(placed)
-        crowded = stored(distinct.groupBy("gram").agg(
-            F.sum(F.octet_length("piece")).alias("bytes")).where(
-            F.col("bytes") > GRAM_LIMIT).select("gram"), "crowded-grams")
+        sizes = placed.select("gram", "piece_id", "bytes").distinct().groupBy("gram").agg(
+            F.sum("bytes").alias("bytes"))
+        crowded = stored(sizes.where(F.col("bytes") > GRAM_LIMIT).select("gram"), "crowded-grams")
         if width == window or crowded.isEmpty():
-            yield placed, distinct
+            yield placed
             return
-        yield placed.join(crowded, "gram", "left_anti"), distinct.join(crowded, "gram", "left_anti")
+        yield placed.join(crowded, "gram", "left_anti")
         width = window + 1 - (window + 1 - width) // 2
         placed = _placed(placed.join(crowded, "gram", "left_semi").select(
             "id", "copies", "start", F.col("piece").alias("text")), window, width)
@@ -213,10 +211,11 @@ def repeats(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         F.collect_list("gram").alias("wanted"))
     placed = _placed(distinct.join(wanted, "id").withColumn("start", F.lit(0)), window, GRAM_BYTES)
     found = None
-    for places, once in _dealt(placed, window):
+    for part in _dealt(placed, window):
+        once = part.groupBy("gram", "piece_id", "piece").agg(F.sum("copies").alias("copies"))
         sorted_ = once.repartition("gram").sortWithinPartitions("gram").mapInArrow(
             lambda batches: _repeats(batches, window), "piece_id binary, places array<int>")
-        here = places.select("id", "start", "piece_id").join(
+        here = part.select("id", "start", "piece_id").join(
             sorted_.where("size(places) > 0"), "piece_id").select(
             "id", F.transform("places", lambda x: x + F.col("start")).alias("places"))
         found = here if found is None else found.unionAll(here)

@@ -15,10 +15,9 @@ def rises(data: np.ndarray) -> np.ndarray:
     return np.repeat(up, np.diff(ends, prepend=-1))
 
 
-def _directly_sorted(text: bytes, places: np.ndarray, depth: int) -> np.ndarray:
-    """``places`` by the first ``depth`` bytes from each on."""
-    letters = text.decode("latin-1")  # one character a byte, which compares fastest
-    keys = [letters[i:i + depth] for i in places.tolist()]
+def _directly_sorted(text: str, places: np.ndarray, depth: int) -> np.ndarray:
+    """``places`` by the first ``depth`` characters from each on."""
+    keys = [text[i:i + depth] for i in places.tolist()]
     return places[np.array(sorted(range(len(keys)), key=keys.__getitem__), np.int64)]
 
 
@@ -35,6 +34,7 @@ def suffix_order(text: bytes, depth: int) -> np.ndarray:
     up = np.flatnonzero(rises(data))
     up = up[np.argsort(data[up], kind="stable")]
     cuts = np.searchsorted(data[up], np.arange(257))
+    letters = text.decode("latin-1")  # one character a byte, which compares fastest
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
     waiting[data[-1]].append(np.array([len(data) - 1]))
     order = []
@@ -46,7 +46,7 @@ def suffix_order(text: bytes, depth: int) -> np.ndarray:
             before = newest[newest > 0] - 1
             newest = before[data[before] == byte]
             found.append(newest)
-        found.append(_directly_sorted(text, up[cuts[byte]:cuts[byte + 1]], depth))
+        found.append(_directly_sorted(letters, up[cuts[byte]:cuts[byte + 1]], depth))
         bucket = np.concatenate(found)
         waiting[byte] = []
         order.append(bucket)
