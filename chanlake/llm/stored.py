@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,3 +34,24 @@ def map_rows(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     return whole.mapInArrow(run, T.StructType([*whole.schema.fields,
                                                *T.StructType.fromDDL(ddl).fields]))
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str],
+                 least_bytes: int) -> Iterator[pa.Table]:
+    """Rows sorted by the number columns ``keys`` in blocks that split no group.
+
+    A block has ``least_bytes`` or more, except for the last one.
+    """
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        if held.nbytes >= least_bytes:
+            # The last group may go on in the next batch.
+            changes = np.flatnonzero(np.any([np.diff(held[k].to_numpy()) for k in keys], axis=0))
+            if len(changes):
+                end = int(changes[-1]) + 1
+                yield held.slice(0, end)
+                held = held.slice(end)
+    if held is not None and held.num_rows:
+        yield held

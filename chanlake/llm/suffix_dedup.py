@@ -18,12 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chanlake.llm.stored import stored
+from chanlake.llm.stored import stored, whole_groups
 from chanlake.llm.suffix_sort import common_prefixes, suffix_order
 from chanlake.sources.tables import read_table
 
@@ -116,25 +115,8 @@ def _cut(window: int, width: int):
     return run
 
 
-def _repeats(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """For each piece the runs of windows that are repeats, as places [from, to, from, ...].
-
-    Pieces come by gram. A block ends with a whole gram, for the last one may go on."""
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        changes = np.flatnonzero(np.diff(held["gram"].to_numpy()))
-        if len(changes) and pc.sum(pc.binary_length(held["piece"])).as_py() >= BLOCK_BYTES:
-            end = int(changes[-1]) + 1
-            yield _block(held.slice(0, end), window)
-            held = held.slice(end)
-    if held is not None and held.num_rows:
-        yield _block(held, window)
-
-
-def _block(table: pa.Table, window: int) -> pa.RecordBatch:
-    """Repeats among the windows of one block's pieces."""
+def _repeats(table: pa.Table, window: int) -> pa.RecordBatch:
+    """For each piece of a block the windows that are repeats, as places [from, to, from, ...]."""
     texts = [t.as_py() for t in table["piece"]]
     sizes = np.array([len(t) for t in texts])
     bases = sizes.cumsum() - sizes
@@ -214,7 +196,8 @@ def repeats(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     for part in _dealt(placed, window):
         once = part.groupBy("gram", "piece_id", "piece").agg(F.sum("copies").alias("copies"))
         sorted_ = once.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-            lambda batches: _repeats(batches, window), "piece_id binary, places array<int>")
+            lambda batches: (_repeats(block, window) for block in whole_groups(
+                batches, ["gram"], BLOCK_BYTES)), "piece_id binary, places array<int>")
         here = part.select("id", "start", "piece_id").join(
             sorted_.where("size(places) > 0"), "piece_id").select(
             "id", F.transform("places", lambda x: x + F.col("start")).alias("places"))
