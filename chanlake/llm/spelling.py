@@ -17,6 +17,7 @@ import os
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ LETTERS = "a-zÀ-ÿ"
 WORD_LETTERS = 7
 # A word's form is at least so many times as frequent.
 RATIO = 10
+# Different words that a task counts before it sends them on.
+COUNTED_WORDS = 1 << 17
 # Bytes of pairs that a task compares at once, at least.
 BLOCK_BYTES = 4 << 20
 NO_ROW = np.iinfo(np.int64).max
@@ -42,15 +45,21 @@ def _count(letters: int):
     pattern = re.compile(f"[{LETTERS}]{{{letters},}}")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found: Counter[str] = Counter()
-            for text in batch.column("text").cast(pa.binary()):
-                found.update(pattern.findall(text.as_py().lower().decode()))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+        found: Counter[str] = Counter()
+        for text in chain.from_iterable(batch.column("text") for batch in batches):
+            found.update(pattern.findall(text.as_py().encode().lower().decode()))
+            if len(found) >= COUNTED_WORDS:
+                yield _counts(found)
+                found.clear()
+        yield _counts(found)
     return run
 
 
+def _counts(found: Counter[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
+
+
 def count_words(docs: DataFrame, text: str = "text", letters: int = WORD_LETTERS) -> DataFrame:
     """``word`` and its number ``n`` over whole texts; words are maximal runs of letters.
 
