@@ -115,9 +115,31 @@ def _cut(window: int, width: int):
     return run
 
 
-def _repeats(table: pa.Table, window: int) -> pa.RecordBatch:
-    """For each piece of a block the windows that are repeats, as places [from, to, from, ...]."""
-    texts = [t.as_py() for t in table["piece"]]
+def _repeats(table: pa.Table, window: int) -> Iterator[pa.RecordBatch]:
+    """For each piece of a block the windows that are repeats, as places [from, to, from, ...].
+
+    A piece that occurs more than once is a repeat as a whole. It is still sorted with the
+    others of its gram, which may have parts of it; without others there is nothing to sort.
+    """
+    _, gram, size = np.unique(table["gram"].to_numpy(), return_inverse=True, return_counts=True)
+    often = table["copies"].to_numpy() > 1
+    alone = often & (size[gram] == 1)
+    for rows, places in ((np.flatnonzero(alone), _all_windows),
+                         (np.flatnonzero(~alone), _repeated_windows)):
+        texts = [t.as_py() for t in table["piece"].take(pa.array(rows))]
+        if texts:
+            found = places(texts, often[rows], window)
+            yield pa.RecordBatch.from_arrays(
+                [table["piece_id"].take(pa.array(rows)).combine_chunks(), found],
+                ["piece_id", "places"])
+
+
+def _all_windows(texts: list[bytes], often: np.ndarray, window: int) -> pa.ListArray:
+    return pa.array([[0, len(t) - window + 1] for t in texts], pa.list_(pa.int32()))
+
+
+def _repeated_windows(texts: list[bytes], often: np.ndarray, window: int) -> pa.ListArray:
+    """By the common prefixes of neighbours in the suffix array of all ``texts``."""
     sizes = np.array([len(t) for t in texts])
     bases = sizes.cumsum() - sizes
     text = b"".join(texts)
@@ -132,16 +154,12 @@ def _repeats(table: pa.Table, window: int) -> pa.RecordBatch:
     repeat = np.zeros(len(text) + 2, bool)
     repeat[order[1:][same] + 1] = True
     repeat[order[:-1][same] + 1] = True
-    often = np.repeat(table["copies"].to_numpy() > 1, sizes)
-    repeat[1:-1] |= often & starts
+    repeat[1:-1] |= np.repeat(often, sizes) & starts
     edges = np.flatnonzero(np.diff(repeat))
     piece = np.repeat(np.searchsorted(bases, edges[::2], "right") - 1, 2)
     offsets = np.append(0, np.bincount(piece, minlength=len(texts)).cumsum())
-    places = pa.array((edges - bases[piece]).astype(np.int32))
-    return pa.RecordBatch.from_arrays(
-        [table["piece_id"].combine_chunks(),
-         pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), places)],
-        ["piece_id", "places"])
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)),
+                                    pa.array((edges - bases[piece]).astype(np.int32)))
 
 
 def _id_of(text: str | Column) -> Column:
@@ -182,10 +200,9 @@ def repeats(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     One row for each distinct text that has any: its ``id`` (MD5) and ``places``, byte
     offsets [from, to, from, to, ...] at which repeats start, ends exclusive.
     """
-    known = texts.select(F.col("text").cast("binary").alias("text")).where(
-        F.octet_length("text") >= window)
-    # Both uses of the distinct texts read one shuffle.
-    distinct = known.groupBy(_id_of("text").alias("id")).agg(
+    known = texts.select(_id_of("text").alias("id"), F.col("text").cast("binary").alias("text"))
+    # Both uses of the distinct texts read one shuffle, for they have the same filters.
+    distinct = known.where((F.octet_length("text") >= window) & F.col("id").isNotNull()).groupBy("id").agg(
         F.first("text").alias("text"), F.count(F.lit(1)).alias("copies"))
     grams = distinct.mapInArrow(_grams(window), "id binary, gram long, times long")
     often = grams.groupBy("gram").agg(F.sum("times").alias("times")).where("times > 1")
@@ -196,8 +213,8 @@ def repeats(texts: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     for part in _dealt(placed, window):
         once = part.groupBy("gram", "piece_id", "piece").agg(F.sum("copies").alias("copies"))
         sorted_ = once.repartition("gram").sortWithinPartitions("gram").mapInArrow(
-            lambda batches: (_repeats(block, window) for block in whole_groups(
-                batches, ["gram"], BLOCK_BYTES)), "piece_id binary, places array<int>")
+            lambda batches: (found for block in whole_groups(batches, ["gram"], BLOCK_BYTES)
+                             for found in _repeats(block, window)), "piece_id binary, places array<int>")
         here = part.select("id", "start", "piece_id").join(
             sorted_.where("size(places) > 0"), "piece_id").select(
             "id", F.transform("places", lambda x: x + F.col("start")).alias("places"))
