@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chanlake.functions import checked_sum, null_safe_key, safe_divide, surrogate_key
+from chanlake.operators.means import group_with_means
 from chanlake.operators.ranking import top_n_per_group
 
 TOP_CHANNELS_PER_COUNTRY = 10
@@ -35,21 +36,16 @@ def dim_country(silver: DataFrame) -> DataFrame:
 
     ``country_code`` is one of the group's codes (the smallest, so reruns
     agree); populations take the maximum and the rates and coordinates the
-    mean of non-NULL values.
+    mean of non-NULL values, the same for any order of the rows.
     """
-    grouped = (
-        silver.where(F.col("country").isNotNull())
-        .groupBy("country")
-        .agg(
-            F.min("country_code").alias("country_code"),
-            F.max("country_population").alias("population"),
-            F.max("country_urban_population").alias("urban_population"),
-            F.avg("country_unemployment_rate").alias("unemployment_rate"),
-            F.avg("education_enrollment_pct").alias("education_enrollment_pct"),
-            F.avg("country_latitude").alias("latitude"),
-            F.avg("country_longitude").alias("longitude"),
-        )
-    )
+    grouped = group_with_means(
+        silver.where(F.col("country").isNotNull()), ["country"],
+        {"unemployment_rate": "country_unemployment_rate",
+         "education_enrollment_pct": "education_enrollment_pct",
+         "latitude": "country_latitude", "longitude": "country_longitude"},
+        {"country_code": (F.min("country_code"), F.min),
+         "population": (F.max("country_population"), F.max),
+         "urban_population": (F.max("country_urban_population"), F.max)})
     return grouped.select(
         country_key().alias("country_key"),
         "country", "country_code", "population", "urban_population",
@@ -108,8 +104,8 @@ def star_join(
 ) -> DataFrame:
     """The fact joined to all three dimensions; inner joins on its keys.
 
-    The two small dimensions are broadcast after a row-count check, so the only
-    shuffle join is fact to ``dim_channel``, which are both silver-sized.
+    Spark broadcasts the two small dimensions where their stored size allows it, so the
+    only shuffle join is fact to ``dim_channel``, which are both silver-sized.
     """
     countries = dim_country.select("country_key", "country", "country_code")
     categories = dim_category.select("category_key", "category", "channel_type")
@@ -150,20 +146,20 @@ def mart_top_channels_by_country(
     )
 
 
+def _totals() -> dict:
+    """What both performance marts add up beside their means."""
+    return {"channel_count": (F.count(F.lit(1)), F.sum),
+            "total_subscribers": (checked_sum("subscribers"), checked_sum),
+            "total_video_views": (checked_sum("video_views"), checked_sum)}
+
+
 def mart_country_performance(fact: DataFrame, dim_country: DataFrame) -> DataFrame:
     """Per dimension country: counts, totals, subscribers per capita, mean ratio."""
     countries = dim_country.select("country_key", "country", "country_code", "population")
-    grouped = (
-        fact.select("country_key", "subscribers", "video_views", "views_per_subscriber")
-        .join(countries, "country_key")
-        .groupBy("country", "country_code", "population")
-        .agg(
-            F.count(F.lit(1)).alias("channel_count"),
-            checked_sum("subscribers").alias("total_subscribers"),
-            checked_sum("video_views").alias("total_video_views"),
-            F.avg("views_per_subscriber").alias("avg_views_per_subscriber"),
-        )
-    )
+    joined = fact.select("country_key", "subscribers", "video_views", "views_per_subscriber").join(
+        countries, "country_key")
+    grouped = group_with_means(joined, ["country", "country_code", "population"],
+                               {"avg_views_per_subscriber": "views_per_subscriber"}, _totals())
     return grouped.select(
         "country", "country_code", "population", "channel_count",
         "total_subscribers", "total_video_views",
@@ -175,18 +171,13 @@ def mart_country_performance(fact: DataFrame, dim_country: DataFrame) -> DataFra
 def mart_category_performance(fact: DataFrame, dim_category: DataFrame) -> DataFrame:
     """Per dimension (category, channel_type): counts, totals and two means."""
     categories = dim_category.select("category_key", "category", "channel_type")
-    return (
-        fact.select("category_key", "subscribers", "video_views", "avg_views_per_upload")
-        .join(categories, "category_key")
-        .groupBy("category", "channel_type")
-        .agg(
-            F.count(F.lit(1)).alias("channel_count"),
-            checked_sum("subscribers").alias("total_subscribers"),
-            checked_sum("video_views").alias("total_video_views"),
-            F.avg("subscribers").alias("avg_subscribers"),
-            F.avg("avg_views_per_upload").alias("avg_views_per_upload"),
-        )
-    )
+    joined = fact.select("category_key", "subscribers", "video_views", "avg_views_per_upload").join(
+        categories, "category_key")
+    return group_with_means(
+        joined, ["category", "channel_type"],
+        {"avg_subscribers": "subscribers", "avg_views_per_upload": "avg_views_per_upload"},
+        _totals()).select("category", "channel_type", "channel_count", "total_subscribers",
+                       "total_video_views", "avg_subscribers", "avg_views_per_upload")
 
 
 def category_share_by_country(silver: DataFrame) -> DataFrame:

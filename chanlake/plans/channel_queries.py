@@ -23,6 +23,7 @@ from chanlake.functions import (
     double_to_int64,
     trim_whitespace,
 )
+from chanlake.operators.means import group_with_means
 from chanlake.operators.ranking import number_rows_by_range
 from chanlake.operators.ranking import top_n_per_group as keep_top_n
 from chanlake.operators.silver import (
@@ -251,9 +252,9 @@ def agg_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def agg_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _bronze(spark, tables_dir).groupBy("country").agg(
-        F.avg("unemployment_rate").alias("avg_unemployment_rate"),
-        F.avg("latitude").alias("avg_latitude"))
+    """Means per country, the same for any order of the rows."""
+    return group_with_means(_bronze(spark, tables_dir), ["country"], {
+        "avg_unemployment_rate": "unemployment_rate", "avg_latitude": "latitude"})
 
 
 def agg_max(spark: SparkSession, tables_dir: str) -> DataFrame:
