@@ -26,10 +26,19 @@ def latest_snapshot_rows(bronze: DataFrame) -> DataFrame:
     order, so the choice is repeatable. No date filter: a channel missing from
     newer days keeps its older row.
     """
+    return _first_rows(bronze, [channel_key_text()])
+
+
+def best_rows_per_day(bronze: DataFrame) -> DataFrame:
+    """One whole bronze row per day and normalised channel name: the one that silver would
+    take if there were no other day. Silver over these rows equals silver over ``bronze``."""
+    return _first_rows(bronze, ["load_date", channel_key_text()])
+
+
+def _first_rows(bronze: DataFrame, key: list) -> DataFrame:
     order = [F.col(s.name).desc() if s.direction == "DESC" else F.col(s.name).asc_nulls_first()
              for s in silver_order()]
-    named = bronze.where(F.col("youtuber").isNotNull())
-    return latest_per_key(named, [channel_key_text()], order)
+    return latest_per_key(bronze.where(F.col("youtuber").isNotNull()), key, order)
 
 
 class SortKey(NamedTuple):

@@ -8,7 +8,7 @@ driver only sees small metadata: the list of days a run touches.
 Layout under a run folder:
 
 * ``cleaned/``                                     parsed and cleaned deliveries
-* ``raw/channel_stats/load_date=<day>/``           landed CSV
+* ``raw/channel_stats/<day>/<file name>``          landed CSV, one file a delivery
 * ``bronze/channel_snapshots/load_date=<day>/``    typed Parquet
 """
 
@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from chanlake.functions import blank_to_null as blank_cell_to_null
 from chanlake.functions import na_tokens_to_null as token_cell_to_null
 from chanlake.functions import is_integer_literal, is_number_literal
-from chanlake.operators.silver import channel_key_text, stg_channel
+from chanlake.operators.silver import best_rows_per_day, channel_key_text, stg_channel
 from chanlake.plans import transform
 from chanlake.schemas import BRONZE_COLUMNS, LOADED_BRONZE_TYPES, LOAD_DATE, NOTES, ddl
 from chanlake.sources import deliveries as dv
-from chanlake.sources.csv_files import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, read_csv, write_csv
+from chanlake.sources.csv_files import CSV_READ_OPTIONS, read_csv, write_csv, write_csv_files
+from chanlake.sources.files import children, cleared, move, staging_folder
 from chanlake.streaming import deliveries_stream
 from chanlake.sources.tables import (
     days_with_rows,
@@ -115,16 +116,14 @@ def zip_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Clean, land, load.
 
 def write_cleaned(files: DataFrame, folder: str) -> DataFrame:
-    """Clean every delivery and write it as CSV, one folder per file_id.
+    """Clean every delivery and write it as one CSV file, in a folder per file_id.
 
-    Returns the cleaned files read back: file_id, record_index, the 25 bronze
-    columns and notes as text, load_date.
+    A file without records is written with its header only. Returns the cleaned files read
+    back: file_id, record_index, the 25 bronze columns and notes as text, load_date.
     """
-    cleaned = dv.records_of(dv.clean_files(files)).select(
-        "file_id", *LANDED_COLUMNS, LOAD_DATE)
     path = f"{folder}/cleaned"
-    write_csv(cleaned, path, partition_by=["file_id"])
-    back = read_csv(cleaned.sparkSession, path, CLEANED_DDL)
+    write_csv_files(dv.clean_files(files), path, "file_id", [*LANDED_COLUMNS, LOAD_DATE])
+    back = read_csv(files.sparkSession, path, CLEANED_DDL)
     return back.select("file_id", *LANDED_COLUMNS, LOAD_DATE)
 
 
@@ -140,22 +139,41 @@ def current_cleaned(files: DataFrame, days: list[date], folder: str) -> DataFram
     return write_partitioned(dv.clean_files(current), f"{folder}/cleaned")
 
 
+def _landed_name(file_name: str) -> str:
+    """``file_name``, with marks in place of what hides a file from readers or is no path."""
+    name = file_name.replace(":", "%3A")
+    return "/".join(f"%{ord(part[0]):02X}{part[1:]}" if part[:1] in ("_", ".") else part
+                    for part in name.split("/"))
+
+
 def land_days(cleaned: DataFrame, landing_root: str, days: list[date]) -> None:
     """Land cleaned deliveries as CSV, replacing the folders of ``days`` whole.
 
-    A day's folder holds exactly its current deliveries, each record with its file
-    name; files that the day no longer has are gone. A day whose files have no records
-    lands as a header.
+    A day's folder is named yyyy-MM-dd and holds exactly its current deliveries, each under
+    its file name, also those without records. All files are complete before the first
+    folder changes. The driver gets the names of the deliveries.
     """
-    records = dv.records_of(cleaned)
-    overwrite_days(records.select("file_name", *LANDED_COLUMNS, LOAD_DATE), landing_root, days,
-                   days_with_rows(records), "csv", CSV_WRITE_OPTIONS)
-
-
-def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
-    """The landed records read back: load_date, file_name, record_index, text columns."""
+    spark = cleaned.sparkSession
+    names = cleaned.where("record_index = 0").select("file_id", LOAD_DATE, "file_name").collect()
+    outside = sorted({row[LOAD_DATE] for row in names} - set(days))
+    if outside:
+        raise ValueError(f"deliveries dated outside the target days: {outside}")
+    with staging_folder(spark, landing_root) as staged:
+        write_csv_files(cleaned, staged, "file_id", ["file_name", *LANDED_COLUMNS, LOAD_DATE])
+        for day in days:
+            cleared(spark, f"{landing_root}/{day}")
+        for row in names:
+            part, = children(spark, f"{staged}/file_id={row['file_id']}")
+            move(spark, part, f"{landing_root}/{row[LOAD_DATE]}/{_landed_name(row['file_name'])}")
+
+
+def read_landing(spark: SparkSession, landing_root: str,
+                 days: list[date] | None = None) -> DataFrame:
+    """The landed records of ``days`` (default: all) read back: load_date, file_name,
+    record_index, text columns."""
+    folders = [f"{landing_root}/{day}" for day in days] if days else landing_root
     landed = (spark.read.options(**CSV_READ_OPTIONS).option("multiLine", "true")
-              .option("basePath", landing_root).schema(LANDED_DDL).csv(landing_root))
+              .option("recursiveFileLookup", "true").schema(LANDED_DDL).csv(folders))
     return landed.select(LOAD_DATE, "file_name", *LANDED_COLUMNS)
 
 
@@ -170,8 +188,7 @@ def land_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_days(spark: SparkSession, landing_root: str, bronze_path: str, days: list[date]) -> None:
     """Type the landed records of ``days`` and replace those bronze partitions."""
-    day_values = [F.lit(d).cast("date") for d in days]
-    landed = read_landing(spark, landing_root).where(F.col(LOAD_DATE).isin(*day_values))
+    landed = read_landing(spark, landing_root, days)
     overwrite_days(dv.type_bronze(landed), bronze_path, days, days_with_rows(landed))
 
 
@@ -274,31 +291,37 @@ def replace_delivered_days(files: DataFrame, bronze_path: str, folder: str) -> D
     return records
 
 
-def merge_deliveries(silver: DataFrame, files: DataFrame, bronze_path: str,
+def merge_deliveries(files: DataFrame, bronze_path: str, best_path: str, silver_path: str,
                      folder: str) -> DataFrame:
-    """Silver after the days of ``files`` were replaced in the bronze table.
+    """Replace the days of ``files`` in bronze and merge the change into stored silver.
 
-    Only channels that the new records name, or whose silver row came from a replaced
-    day, are worked out again from bronze; all other rows of ``silver`` stay. The result
-    is a new table under ``folder``.
+    ``best_path`` holds each day's best row per channel, by day; the days of ``files`` are
+    replaced there too. Silver is worked out again from these rows, without the other days
+    of bronze, and only for channels that the new records name or whose silver row came from
+    a replaced day. All other rows of silver stay.
     """
+    spark, days = files.sparkSession, delivery_days(files)
     records = replace_delivered_days(files, bronze_path, folder)
+    best = best_rows_per_day(dv.type_bronze(records))
+    overwrite_days(best, best_path, days, days_with_rows(records.where("youtuber is not null")))
+    silver = spark.read.parquet(silver_path)
     name = F.coalesce(F.lower("channel_name"), F.lit(""))
-    replaced = silver.join(files.select(F.col("snapshot_date").alias(LOAD_DATE)).distinct(),
-                           LOAD_DATE, "left_semi")
+    replaced = silver.where(F.col(LOAD_DATE).isin(days)).select(name)
     named = records.where("youtuber is not null").select(channel_key_text().alias("channel"))
-    touched = replace_table(named.union(replaced.select(name)).distinct(), f"{folder}/touched")
-    bronze = read_bronze_table(files.sparkSession, bronze_path)
-    again = bronze.join(touched, channel_key_text() == touched["channel"], "left_semi")
+    touched = replace_table(named.union(replaced).distinct(), f"{folder}/touched")
+    again = read_bronze_table(spark, best_path).join(
+        touched, channel_key_text() == touched["channel"], "left_semi")
     kept = silver.join(touched, name == touched["channel"], "left_anti")
-    return replace_table(kept.unionByName(stg_channel(again)), f"{folder}/silver/merged")
+    return replace_table(kept.unionByName(stg_channel(again)), silver_path)
 
 
 def merge_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored silver of the bronze history, brought up to date with all deliveries."""
     folder, path = _stored_history(spark, tables_dir, "merge")
-    silver = transform.write_silver(read_bronze_table(spark, path), folder)
-    return merge_deliveries(silver, read_source_files(spark, tables_dir), path, folder)
+    best = write_partitioned(best_rows_per_day(read_bronze_table(spark, path)), f"{folder}/best")
+    transform.write_silver(best, folder)
+    return merge_deliveries(read_source_files(spark, tables_dir), path, f"{folder}/best",
+                            f"{folder}/silver/stg_channel", folder)
 
 
 # Type detection.

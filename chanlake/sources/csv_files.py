@@ -7,7 +7,10 @@ one record per line), so every read and write here sets them explicitly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_WRITE_OPTIONS = {
@@ -45,6 +48,19 @@ def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.csv(path)
 
 
+def write_csv_files(records: DataFrame, path: str, key: str, columns: Sequence[str]) -> None:
+    """Write one CSV file per value of ``key``, in the folder ``<key>=<value>``.
+
+    The row with ``record_index`` 0 becomes the file's header, so that a file without
+    records is written too; the others follow by their index.
+    """
+    options = {name: value for name, value in CSV_WRITE_OPTIONS.items() if name != "header"}
+    line = F.when(F.col("record_index") == 0, F.lit(",".join(columns))).otherwise(
+        F.to_csv(F.struct(*columns), options))
+    records.repartition(key).sortWithinPartitions(key, "record_index").select(
+        key, line.alias("value")).write.mode("overwrite").partitionBy(key).text(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str,
              multi_line: bool = True) -> DataFrame:
     """Read CSV written in the source dialect with the given schema.

@@ -12,8 +12,10 @@ from __future__ import annotations
 import csv
 import io
 import re
+import struct
 import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 from datetime import date
 from itertools import chain, islice
@@ -134,38 +136,65 @@ def parse_columns(wanted: list[str], dropped: str | None = None):
     return run
 
 
-def _csv_members(content: bytes) -> Iterator[tuple[zipfile.ZipInfo, bytes]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        for info in archive.infolist():
-            if not info.is_dir() and info.filename.endswith(".csv"):
-                yield info, archive.read(info)
+# One CSV member of an archive, as packed there; ``method`` is how.
+MEMBER_DDL = ("archive_id bigint, member string, uploaded_at timestamp, changed date, "
+              "method int, packed binary")
 
 
-def unpack_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every ``.csv`` member of each zip archive (archive_id, uploaded_at, content) as a
-    delivered file of the day on which the member was last changed."""
+def list_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every ``.csv`` member of each zip archive (archive_id, uploaded_at, content).
+
+    Only the archive's directory is read; members are cut out as they are, so that unpacking
+    them can be spread over tasks. Other members, such as a README, are skipped.
+    """
     for batch in batches:
         arrived = batch.schema.field("uploaded_at")
         for archive_id, uploaded_at, content in zip(*(batch.column(c) for c in (
                 "archive_id", "uploaded_at", "content"))):
-            for info, data in _csv_members(content.as_py()):
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([archive_id.as_py()], pa.int64()),
-                     pa.array([date(*info.date_time[:3])]), pa.array([info.filename]),
-                     pa.array([uploaded_at.as_py()], arrived.type), pa.array(["utf-8"]),
-                     pa.array([data], pa.binary())], [*DELIVERY_KEYS, "encoding", "content"])
+            content = content.as_py()
+            with zipfile.ZipFile(io.BytesIO(content)) as archive:
+                for info in archive.infolist():
+                    if info.is_dir() or not info.filename.endswith(".csv"):
+                        continue
+                    method = info.compress_type
+                    if method in (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED) and not info.flag_bits & 1:
+                        # The member's own header has two more names of any length.
+                        start = info.header_offset + 30 + sum(struct.unpack_from(
+                            "<HH", content, info.header_offset + 26))
+                        packed = content[start:start + info.compress_size]
+                    else:
+                        method, packed = zipfile.ZIP_STORED, archive.read(info)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([archive_id.as_py()], pa.int64()), pa.array([info.filename]),
+                         pa.array([uploaded_at.as_py()], arrived.type),
+                         pa.array([date(*info.date_time[:3])]), pa.array([method], pa.int32()),
+                         pa.array([packed], pa.binary())],
+                        ["archive_id", "member", "uploaded_at", "changed", "method", "packed"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> Iterator[bytes]:
+    for method, packed in zip(batch.column("method").to_pylist(), batch.column("packed")):
+        data = packed.as_py()
+        yield zlib.decompress(data, -15) if method == zipfile.ZIP_DEFLATED else data
+
+
+def unpack_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Archive members as delivered files of the day on which they were last changed."""
+    for batch in batches:
+        for i, data in enumerate(_unpacked(batch)):
+            keys = [batch.column(c).slice(i, 1) for c in (
+                "archive_id", "changed", "member", "uploaded_at")]
+            yield pa.RecordBatch.from_arrays(
+                [*keys, pa.array(["utf-8"]), pa.array([data], pa.binary())],
+                [*DELIVERY_KEYS, "encoding", "content"])
 
 
-def parse_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records of every ``.csv`` member of each zip archive (archive_id, content);
-    other members, such as a README, are skipped."""
+def parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of archive members as written, each with its member's header."""
     for batch in batches:
-        types = [batch.schema.field("archive_id"), pa.field("member", pa.string())]
-        for archive_id, content in zip(batch.column("archive_id").to_pylist(),
-                                       batch.column("content")):
-            for info, data in _csv_members(content.as_py()):
-                header, records = open_csv(data, "utf-8",
-                                           f"archive {archive_id} member {info.filename}")
-                rows = ((n, header, r) for n, r in enumerate(records, start=1))
-                yield from _batches([archive_id, info.filename], types,
-                                    rows if header else iter([]), [INDEX, HEADER, FIELDS])
+        types = [batch.schema.field(c) for c in ("archive_id", "member")]
+        for i, data in enumerate(_unpacked(batch)):
+            keys = [batch.column(c)[i].as_py() for c in ("archive_id", "member")]
+            header, records = open_csv(data, "utf-8", "archive {} member {}".format(*keys))
+            rows = ((n, header, r) for n, r in enumerate(records, start=1))
+            yield from _batches(keys, types, rows if header else iter([]), [INDEX, HEADER, FIELDS])

@@ -57,21 +57,19 @@ def delivery_summary(files: DataFrame) -> DataFrame:
     ).withColumn("superseded_deliveries", F.col("deliveries") - F.col("file_names"))
 
 
-def spread_files(files: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """``files`` hashed on ``key``, so that parsing, the costly step, runs on all task slots.
-
-    ``partitions`` defaults to the larger of the task slots and the shuffle partitions.
-    """
+def spread_files(files: DataFrame, *key: str) -> DataFrame:
+    """``files`` hashed on ``key``, so that parsing, the costly step, runs on all task slots."""
     spark = files.sparkSession
-    partitions = partitions or max(spark.sparkContext.defaultParallelism,
-                                   int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return files.repartition(partitions, key)
+    partitions = max(spark.sparkContext.defaultParallelism,
+                     int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return files.repartition(partitions, *key)
 
 
 def _parsed(files: DataFrame, parser, columns: str) -> DataFrame:
     cols = files.select("file_id", "snapshot_date", "file_name", "arrived_at", "encoding",
                         "content")
-    return spread_files(cols, "file_id").mapInArrow(parser, KEYS_DDL + columns)
+    # Members of one archive share its file_id.
+    return spread_files(cols, "file_id", "file_name").mapInArrow(parser, KEYS_DDL + columns)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -79,11 +77,16 @@ def parse_files(files: DataFrame) -> DataFrame:
     return _parsed(files, csv_records.parse_deliveries, csv_records.RECORDS_DDL)
 
 
+def archive_members(archives: DataFrame) -> DataFrame:
+    """The CSV members of zip archives, still packed, spread over tasks one by one."""
+    cols = archives.select("archive_id", "uploaded_at", "content")
+    return spread_files(cols.mapInArrow(csv_records.list_members, csv_records.MEMBER_DDL),
+                        "archive_id", "member")
+
+
 def parse_archives(archives: DataFrame) -> DataFrame:
     """Header and records of every CSV member of every zip archive."""
-    cols = archives.select("archive_id", "content")
-    return spread_files(cols, "archive_id").mapInArrow(csv_records.parse_archives,
-                                                       ARCHIVE_PARSED_DDL)
+    return archive_members(archives).mapInArrow(csv_records.parse_members, ARCHIVE_PARSED_DDL)
 
 
 def cells(records: DataFrame, keys: list[str]) -> DataFrame:
@@ -105,9 +108,8 @@ def normalized_headers(files: DataFrame) -> DataFrame:
 
 def archived_files(archives: DataFrame) -> DataFrame:
     """The CSV members of zip archives as deliveries, ``file_id`` being the archive's."""
-    cols = archives.select("archive_id", "uploaded_at", "content")
-    return spread_files(cols, "archive_id").mapInArrow(
-        csv_records.unpack_archives, KEYS_DDL + "encoding string, content binary")
+    return archive_members(archives).mapInArrow(
+        csv_records.unpack_members, KEYS_DDL + "encoding string, content binary")
 
 
 def folder_files(spark: SparkSession, folder: str) -> DataFrame:

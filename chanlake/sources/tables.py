@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.schemas import LOAD_DATE
+from chanlake.sources.files import children, cleared, exists, move, staging_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -45,11 +46,23 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as the whole table at ``path``, replacing what was there.
 
-    Returns the table read back, so later steps start from stored rows rather
-    than recomputing the lineage.
+    The new rows are written beside the old table and moved in when they are complete. So a
+    failed write leaves the old rows, and ``df`` may itself read the table at ``path``.
+    Returns the table read back, so later steps start from stored rows rather than
+    recomputing the lineage.
     """
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark, schema = df.sparkSession, df.schema
+    if exists(spark, path):
+        with staging_folder(spark, path) as staged:
+            df.write.parquet(staged)
+            cleared(spark, path)
+            for part in children(spark, staged):
+                move(spark, part, f"{path}/{part.rsplit('/', 1)[1]}")
+    else:
+        df.write.parquet(path)
+    # Spark may have listed the files of the table before.
+    spark.catalog.refreshByPath(path)
+    return spark.read.schema(schema).parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str = LOAD_DATE) -> DataFrame:

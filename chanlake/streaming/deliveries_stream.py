@@ -1,24 +1,23 @@
 """Stream newly arrived snapshot files into the day-partitioned bronze table.
 
 A file-source stream over the folder where deliveries land as Parquet (the
-``source_files`` layout) feeds ``foreachBatch``. Each micro-batch:
-
-1. records its deliveries' metadata, and their cleaned records, in a state
-   folder (``deliveries/`` and ``records/``), each write keyed by batch id so
-   a replayed batch overwrites itself instead of doubling;
-2. marks the snapshot days it touched as changed;
-3. reloads each changed day whole from that day's current deliveries seen so
-   far (latest ``arrived_at`` per file name), typed as bronze, replacing only
-   those day partitions.
+``source_files`` layout) feeds ``foreachBatch``. A state folder keeps, by snapshot day, the
+current deliveries seen so far (latest ``arrived_at`` per file name, ``deliveries/``) and
+their cleaned records (``records/``). Each micro-batch works out the current deliveries of
+the days it touches, parses those that are new, and replaces these days whole in the state
+and then in bronze, typed. So batches may come in any order of arrival, a file delivered
+again and again takes no more room, and a replayed batch gives the same days again.
 
 The stream's checkpoint records which source files were processed, so a
 restart resumes after the last finished batch and never reads a processed
-delivery again; the state folder keeps what earlier batches saw. After the
-whole source has streamed, bronze equals a backfill over the same files.
+delivery again. After the whole source has streamed, bronze equals a backfill over the
+same files.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,39 +25,37 @@ from pyspark.sql.streaming import StreamingQuery
 from chanlake.operators.ranking import latest_per_key
 from chanlake.schemas import LOAD_DATE, SOURCE_FILES_TYPES, ddl
 from chanlake.sources import deliveries as dv
-from chanlake.sources.tables import overwrite_days, write_dynamic
-
-DELIVERY_META = ["file_id", "snapshot_date", "file_name", "arrived_at"]
+from chanlake.sources.files import exists
+from chanlake.sources.tables import days_with_rows, overwrite_days, replace_table
 
-
-def _days(df: DataFrame, column: str) -> list:
-    return sorted(r[0] for r in df.select(column).distinct().collect())
+def _held(spark: SparkSession, path: str, like: DataFrame, days: list[date]) -> DataFrame:
+    """The rows of ``days`` in a state table with the columns of ``like``; none at first."""
+    if not exists(spark, path):
+        return like.limit(0)
+    day_values = [F.lit(d).cast("date") for d in days]
+    return spark.read.schema(like.schema).parquet(path).where(F.col(LOAD_DATE).isin(*day_values))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, state_dir: str, bronze_path: str) -> None:
-    """Record one micro-batch of deliveries and reload the days it changed."""
+    """Bring state and bronze up to date with one micro-batch of deliveries."""
     spark = batch.sparkSession
-    batch = batch.persist()
-    try:
-        days = _days(batch, "snapshot_date")
-        if not days:
-            return
-        tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        write_dynamic(batch.select(*DELIVERY_META, tag), f"{state_dir}/deliveries",
-                      ("batch_id",))
-        cleaned = dv.records_of(dv.clean_files(batch)).select("*", tag)
-        write_dynamic(cleaned, f"{state_dir}/records", (LOAD_DATE, "batch_id"))
-    finally:
-        batch.unpersist()
-    day_values = [F.lit(d).cast("date") for d in days]
-    seen = (spark.read.parquet(f"{state_dir}/deliveries")
-            .where(F.col("snapshot_date").isin(*day_values)))
-    chosen = latest_per_key(seen, ["snapshot_date", "file_name"],
-                            [F.col("arrived_at").desc(), F.col("file_id").desc()])
-    records = (spark.read.parquet(f"{state_dir}/records")
-               .where(F.col(LOAD_DATE).isin(*day_values))
-               .join(chosen.select("file_id"), "file_id", "left_semi"))
-    overwrite_days(dv.type_bronze(records), bronze_path, days, _days(records, LOAD_DATE))
+    new = batch.select("file_id", "file_name", "arrived_at", F.col("snapshot_date").alias(LOAD_DATE))
+    days = sorted(days_with_rows(new))
+    if not days:
+        return
+    # A replayed batch may be in the state already; its deliveries count once.
+    held = _held(spark, f"{state_dir}/deliveries", new, days).join(new, "file_id", "left_anti")
+    current = replace_table(latest_per_key(
+        held.unionByName(new), [LOAD_DATE, "file_name"],
+        [F.col("arrived_at").desc(), F.col("file_id").desc()]), f"{state_dir}/current")
+    fresh = dv.records_of(dv.clean_files(batch.join(current, "file_id", "left_semi")))
+    kept = _held(spark, f"{state_dir}/records", fresh, days).join(
+        new, "file_id", "left_anti").join(current, "file_id", "left_semi")
+    records = replace_table(kept.unionByName(fresh), f"{state_dir}/changed")
+    there = days_with_rows(records)
+    overwrite_days(records, f"{state_dir}/records", days, there)
+    overwrite_days(current, f"{state_dir}/deliveries", days, days)
+    overwrite_days(dv.type_bronze(records), bronze_path, days, there)
 
 
 def start_ingest(spark: SparkSession, source_dir: str, bronze_path: str, state_dir: str,

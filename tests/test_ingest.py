@@ -8,6 +8,7 @@ import pathlib
 import re
 import zipfile
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -292,6 +293,48 @@ def test_landing_a_day_again_replaces_it_whole(spark, scratch):
     assert land(3, [1], replaced) == [(2, "c.csv", "z")]
 
 
+def test_landed_files_have_their_own_names(spark, scratch):
+    names = ["a.csv", "empty.csv", "_hidden.csv", "x/y:z %.csv"]
+    text = ["rank,youtuber\n1,\"a\n\"\"b\"\"\"\n", "rank\n", "rank\n7", "rank\n8"]
+    files = _deliver(spark, scratch, [(i, 1, *f, 1) for i, f in enumerate(zip(names, text))])
+    days = [dt.date(2024, 1, 1)]
+    for n in range(2):
+        ingest.land_days(ingest.current_cleaned(files, days, f"{scratch}/{n}"), f"{scratch}/raw", days)
+        landed = {str(p.relative_to(f"{scratch}/raw")) for p in Path(scratch, "raw").rglob("*.csv")}
+        assert landed == {f"2024-01-01/{name}" for name in (
+            "a.csv", "empty.csv", "%5Fhidden.csv", "x/y%3Az %.csv")}
+    found = ingest.read_landing(spark, f"{scratch}/raw", days).collect()
+    assert sorted((r["file_name"], r["youtuber"], r["rank"]) for r in found) == [
+        ("_hidden.csv", None, "7"), ("a.csv", 'a\n"b"', "1"), ("x/y:z %.csv", None, "8")]
+    assert Path(scratch, "raw/2024-01-01/empty.csv").read_text().startswith("file_name,record_index")
+    assert not list(Path(scratch).glob("_staged*"))
+
+
+def test_a_failed_write_leaves_the_old_table(spark, scratch):
+    path = f"{scratch}/table"
+    table = ingest.replace_table(spark.range(5), path)
+    with pytest.raises(Exception, match="broken"):
+        ingest.replace_table(table.selectExpr(
+            "if(id = 3, raise_error('broken'), id) AS id"), path)
+    assert spark.read.parquet(path).count() == 5
+    assert ingest.replace_table(table.union(table), path).count() == 10
+
+
+def test_stream_keeps_current_deliveries_only(spark, scratch):
+    from chanlake.streaming.deliveries_stream import ingest_batch
+
+    head, state, bronze = "rank,youtuber\n", f"{scratch}/state", f"{scratch}/bronze"
+    # First a file without records, then its correction, then an older one that comes late.
+    for n, (text, hour) in enumerate([(head, 3), (head + "1,new\n2,x", 5), (head + "1,old", 4)]):
+        batch = _deliver(spark, f"{scratch}/{n}", [(n, 1, "a.csv", text, hour)])
+        for _ in range(2):  # the second run replays the batch
+            ingest_batch(batch, n, state, bronze)
+        names = {r["youtuber"] for r in ingest.read_bronze_table(spark, bronze).collect()}
+        assert names == (set() if n == 0 else {"new", "x"})
+        assert spark.read.parquet(f"{state}/deliveries").count() == 1
+        assert n == 0 or spark.read.parquet(f"{state}/records").count() == 2
+
+
 def test_long_fields_and_clashing_headers_without_records(spark, scratch):
     _deliver(spark, scratch, [(1, 1, "a.csv", f'rank,youtuber\n1,"{"x" * 200_000}"', 1)])
     assert len(ingest.clean_snapshot(spark, scratch).first()["youtuber"]) == 200_000
@@ -329,6 +372,21 @@ def test_load_archives(spark, small_dir, odd_dir):
         assert _bag(rows_of(got)) == _bag(rf.typed_bronze(members))
 
 
+def test_members_of_one_archive_are_parsed_in_several_tasks(spark):
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w") as archive:
+        for i in range(40):
+            method = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2)[i % 3]
+            archive.writestr(f"part/{i}.csv", f"rank,youtuber\n{i},a", method)
+        archive.writestr("README.txt", "not data")
+    archives = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), packed.getvalue())],
+                                     "archive_id long, uploaded_at timestamp, content binary")
+    parsed = ingest.dv.parse_archives(archives).selectExpr(
+        "member", "fields[0] AS rank", "spark_partition_id() AS task").collect()
+    assert {(r["member"], r["rank"]) for r in parsed} == {(f"part/{i}.csv", str(i)) for i in range(40)}
+    assert len({r["task"] for r in parsed}) > 3
+
+
 def test_load_csv_folder_keeps_extra_columns(spark, scratch):
     """Made-up files of two days."""
     texts = {"2024-01-01/a.csv": "Rank,Zone,youtuber,Notes,load date\n1,N/A,x,hé,2020-01-01\n",
@@ -355,10 +413,13 @@ def test_merging_again_changes_nothing_and_lost_channels_go(spark, scratch):
     old = _deliver(spark, f"{scratch}/old", [(1, 1, "a.csv", head + "1,Ann,5\n2,Bo,6", 1),
                                              (2, 2, "a.csv", head + "1,ann,7\n2,Cy,8", 1)])
     bronze = f"{scratch}/bronze"
-    silver = ingest.stg_channel(ingest.backfill(old, bronze))
-    silver = ingest.replace_table(silver, f"{scratch}/silver")
+    best = ingest.write_partitioned(ingest.best_rows_per_day(ingest.backfill(old, bronze)),
+                                    f"{scratch}/best")
+    ingest.replace_table(ingest.stg_channel(best), f"{scratch}/silver")
     new = _deliver(spark, f"{scratch}/new", [(3, 2, "a.csv", head + "1,Dee,9", 2)])
     for n in range(2):
-        silver = ingest.merge_deliveries(silver, new, bronze, f"{scratch}/merge{n}")
+        ingest.merge_deliveries(new, bronze, f"{scratch}/best", f"{scratch}/silver",
+                                f"{scratch}/merge{n}")
+        silver = spark.read.parquet(f"{scratch}/silver")
         assert sorted(silver.select("channel_name", "subscribers").collect()) == [
             ("Ann", 5), ("Bo", 6), ("Dee", 9)]

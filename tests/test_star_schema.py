@@ -79,6 +79,57 @@ def test_marts(spark, tables):
         ("Music", "Film", 1, 20, 100, 20.0, 20.0)}
 
 
+INDIA = [(9, "country", "india")]  # Foxtrot's country, in another case than in the other rows.
+
+
+def test_joins_with_names_that_differ_in_case(spark, tables):
+    folder = tables(INDIA)
+    both = [("India", 1000), ("india", None)]
+    # Both spellings share a key, so a channel of either joins both rows of the dimension.
+    assert sorted(picked(transform.join_using(spark, folder), "country", "population", "subscribers"),
+                  key=str) == sorted([("Brazil", 200, 0), ("Brazil", 200, 80)] + [
+                      (*c, n) for c in both for n in (100, 50, 20)], key=str)
+    assert transform.join_using(spark, folder).columns.count("country_key") == 1
+    star = picked(transform.star_join(spark, folder), "channel_name", "country", "country_code",
+                  "category", "channel_type", "subscribers", "video_views", "uploads")
+    assert set(star) == {("Gamma", "Brazil", "BR", "Games", None, 0, 3, 3)} | {
+        (*row[:1], *country, *row[1:]) for country in (("India", "IN"), ("india", "WS")) for row in (
+            ("ALPHA", "Music", "Music", 100, 1000, 10), ("Beta", "Music", "Music", 50, 1500, 0),
+            ("Foxtrot", "Music", "Film", 20, 100, 5))}
+    assert len(star) == 7
+
+
+def test_marts_count_a_channel_for_every_spelling_of_its_country(spark, tables):
+    folder = tables(INDIA)
+    found = picked(transform.mart_country_performance(spark, folder).where(
+        "lower(country) = 'india'"), "country", "population", "channel_count", "total_subscribers")
+    assert set(found) == {("India", 1000, 3, 170), ("india", None, 3, 170)}
+    top = picked(transform.mart_top_channels_by_country(spark, folder).where("country = 'india'"),
+                 "country_rank", "channel_name")
+    assert sorted(top) == [(1, "ALPHA"), (2, "Beta"), (3, "Foxtrot")]
+
+
+def test_country_figures(spark, tables):
+    changes = [(2, "unemployment_rate", 4.0), (4, "unemployment_rate", 5.0), (2, "latitude", 20.5),
+               (4, "latitude", None), (2, "urban_population", 7.0), (4, "urban_population", 9.0),
+               (4, "abbreviation", "AA"), (4, "population", 2000.0)]
+    found = picked(transform.dim_country(spark, tables(changes)).where("country = 'India'"),
+                   "country_code", "population", "urban_population", "unemployment_rate",
+                   "education_enrollment_pct", "latitude", "longitude")
+    assert found == [("AA", 2000, 9, 4.5, None, 20.5, None)]
+
+
+def test_builds_count_their_tables(spark, tables):
+    folder = tables()
+    dims = {"dim_channel": 6, "dim_country": 3, "dim_category": 3}
+    marts = {"mart_top_channels_by_country": 4, "mart_country_performance": 3,
+             "mart_category_performance": 3}
+    assert dict(transform.build_gold_dims(spark, folder).collect()) == dims
+    assert dict(transform.build_gold_marts(spark, folder).collect()) == marts
+    assert dict(transform.rebuild_from_bronze(spark, folder).collect()) == {
+        **dims, **marts, "stg_channel": 6, "fact_channel_metrics": 6}
+
+
 def test_reports_in_order(spark, tables):
     folder = tables()
     assert [tuple(r) for r in transform.report_top_channels(spark, folder).collect()] == [
