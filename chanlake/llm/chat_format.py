@@ -87,11 +87,19 @@ def _mapped(layout: Layout) -> Column:
         F.nullif(F.col(f), F.lit("")) for f in fields])) for role, fields in layout.turns])
 
 
+def _fit(layout: Layout) -> Column:
+    """Twice the number of the layout's fields that a row has, and one if it has all."""
+    fields = {path.split("[")[0] for path in layout.paths}
+    there = sum(F.col(f).isNotNull().cast("int") for f in fields)
+    return 2 * there + (there == len(fields)).cast("int")
+
+
 def canonical_turns(rows: DataFrame) -> Column:
     """Array of (role, text) for each row of ``rows``, whatever layout it has.
 
-    In a table that merges layouts, a row is in the first one of which no field is null.
-    A row in none has no turns. Null roles and texts are empty.
+    In a table that merges layouts, a row is in the one of which it has most fields, of
+    equal ones in one that is complete. Its other fields count as empty, so a null costs no
+    text. A row with no field of any layout has no turns. Null roles and texts are empty.
     """
     layouts = matching_layouts(rows.schema)
     if not layouts:
@@ -99,9 +107,10 @@ def canonical_turns(rows: DataFrame) -> Column:
     if len(layouts) == 1:
         turns = _mapped(layouts[0])
     else:
-        turns = F.coalesce(*[F.when(F.forall(F.array(*[
-            F.col(p.split("[")[0]).isNotNull() for p in layout.paths]), lambda there: there),
-            _mapped(layout)) for layout in layouts])
+        fits = [_fit(layout) for layout in layouts]
+        best = F.greatest(*fits)
+        turns = F.coalesce(*[F.when((fit == best) & (best > 0), _mapped(layout))
+                             for fit, layout in zip(fits, layouts)])
     return F.coalesce(turns, F.array().cast("array<struct<role: string, text: string>>"))
 
 

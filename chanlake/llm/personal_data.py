@@ -64,12 +64,18 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _at_most_255(digits: str) -> bool:
+    """Numbers of any length compare, of which Python converts only short ones."""
+    digits = digits.lstrip("0")
+    return len(digits) < 3 or len(digits) == 3 and digits <= "255"
+
+
 def identifiers(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every direct identifier, by kind and then by start."""
     found = [("email", *span) for span in _emails(text)]
     if "." in text:
         found += [("ip", *m.span()) for m in IP.finditer(text)
-                  if all(int(part) <= 255 for part in m[0].split("."))]
+                  if all(_at_most_255(part) for part in m[0].split("."))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16:
             digits = NO_DIGIT.sub("", m[0])

@@ -96,7 +96,10 @@ class Pieces:
         return ids
 
     def decode(self, ids: list[int]) -> str:
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode()[1:]
+        """The text of ids, without the space before it. Ids that begin or end inside a
+        character give U+FFFD for its part."""
+        text = b"".join(map(self.bytes_of.__getitem__, ids)).decode(errors="replace")
+        return text.removeprefix(" ")
 
 
 @lru_cache(maxsize=2)

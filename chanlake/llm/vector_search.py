@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chanlake.llm.cover_tree import NONE, Search
+from chanlake.llm.stored import stored
 from chanlake.sources.tables import read_table
 
 SCALE = 1024
@@ -68,6 +69,15 @@ def _search(broadcast, k: int):
     return run
 
 
+def _once(vectors: DataFrame) -> DataFrame:
+    """``vectors`` with one row per id; only the rows of repeated ids are moved."""
+    often = stored(vectors.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    if often.isEmpty():
+        return vectors
+    return vectors.join(often, "id", "left_anti").unionByName(
+        vectors.join(often, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector")))
+
+
 def nearest(rows: DataFrame, is_query: Column, k: int = NEIGHBOURS, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """The ``k`` rows with the largest inner product for each query row of ``rows``.
@@ -78,7 +88,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = NEIGHBOURS, key: str = "
     equal length are compared. Without queries or rows there is no result.
     """
     spark = rows.sparkSession
-    vectors = whole_vectors(rows, key, vector)
+    vectors = _once(whole_vectors(rows, key, vector).where("id is not null"))
     queries = whole_vectors(rows.where(is_query), key, vector).where("id is not null").groupBy(
         "id").agg(F.min("vector").alias("vector"))
     blocks = max(1, -(-queries.count() // QUERY_BLOCK))
@@ -86,7 +96,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = NEIGHBOURS, key: str = "
     found = []
     for number in range(blocks):
         held = list(_by_length(queries.where(block == number).toArrow()))
-        found.append(vectors.where("id is not null").mapInArrow(
+        found.append(vectors.mapInArrow(
             _search(spark.sparkContext.broadcast(held), k),
             "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

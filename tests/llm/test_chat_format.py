@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import functions as F
 
 from chanlake.llm import chat_format as cf
@@ -43,3 +45,25 @@ def test_layouts_give_the_same_turns(spark):
 def test_empty_table(spark):
     df = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
     assert cf.formatted_digests(df).count() == 0
+
+
+def test_a_null_field_costs_no_text_where_layouts_are_merged(spark):
+    rows = [("q", None, None, None, None), (None, None, "do", None, "a"), (None, None, None, "x", None),
+            (None,) * 5]
+    df = spark.createDataFrame(rows, "prompt string, response string, instruction string, "
+                               "input string, output string")
+    found = [[tuple(t) for t in r[0]] for r in df.select(cf.canonical_turns(df)).collect()]
+    assert found == [[("user", "q"), ("assistant", "")], [("user", "do"), ("assistant", "a")],
+                     [("user", "x"), ("assistant", "")], []]
+
+
+def test_digests_match_a_plain_reading(spark):
+    rows = [(n, t, r, x) for n in range(3) for t, (r, x) in enumerate(
+        zip(["user", "assistant"] * 6, TEXTS[n:]))]
+    df = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    for found in cf.formatted_digests(df.repartition(3)).collect():
+        turns = [(r, x or "") for n, _, r, x in rows if n == found["conv_id"]]
+        loss = "".join(x for r, x in turns if r == "assistant")
+        digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
+        assert (found["n_turns"], found["turns_sha256"], found["loss_chars"], found["loss_sha256"]) == (
+            len(turns), digest("".join(f"{r}\n{x}\n" for r, x in turns)), len(loss), digest(loss))

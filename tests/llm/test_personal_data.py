@@ -5,6 +5,7 @@ All addresses and numbers are made up for the tests.
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -92,3 +93,22 @@ def test_a_term_far_from_the_identifier_is_masked(make_docs):
     rows += [(i, f"filler {'abcdefghij'[i % 10] * (5 + i // 10)}") for i in range(100, 300)]
     masked = pd.mask_personal_data(make_docs(rows)).where("doc_id < 100").collect()
     assert all("Smithson" not in r["text"] and "filler" in r["text"] for r in masked)
+
+
+def test_numbers_of_any_length():
+    long = "9" * 5000
+    assert pd.identifiers(f"1.1.1.{long} x") == []
+    assert pd.identifiers(f"1.1.{'0' * 5000}255.0") == [("ip", 0, 5009)]
+
+
+def test_table_columns(make_docs, spark, scratch):
+    texts = ["write to me@here.example or 10.0.0.1", None, "é +1 555 010 9999", ""]
+    make_docs(list(enumerate(texts))).write.parquet(f"{scratch}/documents.parquet")
+    found = {r["doc_id"]: r for r in pd.personal_data_table(spark, scratch).collect()}
+    assert len(found) == len(texts)
+    for key, text in enumerate(texts):
+        base = plain(text or "")
+        listed = ",".join(":".join(map(str, span)) for span in base)
+        assert found[key]["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
+        assert [found[key][f"n_{kind}"] for kind in PLAIN] == [
+            sum(span[0] == kind for span in base) for kind in PLAIN]

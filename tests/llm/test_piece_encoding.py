@@ -42,3 +42,9 @@ def test_round_trip(make_docs):
     back = pe.decoded(pe.encoded(docs, MODEL), MODEL).select("doc.doc.doc_id", "decoded")
     assert {r[0]: r[1] for r in back.collect()} == {i: t or "" for i, t in enumerate(TEXTS)}
     assert pe.encoded(make_docs([]), MODEL).count() == 0
+
+
+def test_ids_cut_inside_a_character_decode():
+    ids = pe.pieces(MODEL).encode("a\U0010fffe")
+    assert pe.pieces(MODEL).decode(ids[:-1]) == "a\ufffd"
+    assert pe.pieces(MODEL).decode(ids[-1:]) == "\ufffd"

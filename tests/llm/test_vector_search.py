@@ -46,3 +46,10 @@ def test_empty_table_and_repeated_rows(spark):
                                   (None, [2.0], "z")], ddl)
     assert [tuple(r) for r in vector_search.nearest(rows, F.col("vec_id") == 0).collect()] == [
         (0, 1, 1, 1024 * 2048)]
+
+
+def test_a_candidate_given_twice_counts_once(spark):
+    rows = [(0, [1.0]), *[(1, [3.0])] * 5, (2, [2.0]), (3, [1.0])]
+    found = vector_search.nearest(spark.createDataFrame(rows, "vec_id long, embedding array<float>"),
+                                  F.col("vec_id") == 0, k=2)
+    assert [r["vec_id"] for r in found.orderBy("rank").collect()] == [1, 2]
