@@ -23,6 +23,10 @@ from chanlake.sources.tables import read_table, replace_table, work_folder
 
 BRONZE_TABLE = "channel_snapshots"
 
+# The two tables as large as silver are stored by this key, so that joins move neither.
+CHANNEL_KEY = "channel_key"
+BY_CHANNEL = ("dim_channel", "fact_channel_metrics")
+
 
 def read_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The day-partitioned bronze history, all partitions."""
@@ -49,14 +53,15 @@ def write_silver(bronze: DataFrame, folder: str) -> DataFrame:
 def write_dims(silver: DataFrame, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The three dimensions from stored silver, each a full replacement."""
     return (
-        replace_table(gold.dim_channel(silver), f"{folder}/gold/dim_channel"),
+        replace_table(gold.dim_channel(silver), f"{folder}/gold/dim_channel", CHANNEL_KEY),
         replace_table(gold.dim_country(silver), f"{folder}/gold/dim_country"),
         replace_table(gold.dim_category(silver), f"{folder}/gold/dim_category"),
     )
 
 
 def write_fact(silver: DataFrame, folder: str) -> DataFrame:
-    return replace_table(gold.fact_channel_metrics(silver), f"{folder}/gold/fact_channel_metrics")
+    return replace_table(gold.fact_channel_metrics(silver), f"{folder}/gold/fact_channel_metrics",
+                         CHANNEL_KEY)
 
 
 def build_gold(spark: SparkSession, bronze: DataFrame, folder: str | None = None) -> GoldTables:
@@ -155,8 +160,8 @@ GOLD_BUILDERS = {
 def _some_gold(spark: SparkSession, tables_dir: str, *names: str) -> dict[str, DataFrame]:
     """Silver, then only the named gold tables, each stored and read back."""
     silver, folder = _silver(spark, tables_dir)
-    return {name: replace_table(GOLD_BUILDERS[name](silver), f"{folder}/gold/{name}")
-            for name in names}
+    return {name: replace_table(GOLD_BUILDERS[name](silver), f"{folder}/gold/{name}",
+                                CHANNEL_KEY if name in BY_CHANNEL else None) for name in names}
 
 
 def mart_top_channels_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """Executor-side splitting of raw CSV bytes into records.
 
-A raw file arrives as one binary cell. Finding record boundaries needs the
-quote state from the start of the file, so each file is split by one task,
-with Python's C-implemented ``csv`` module; everything after the split (names,
+A raw file arrives as one binary cell, large ones cut into parts (``csv_ranges``). Each is
+split by one task, with Python's C-implemented ``csv`` module; everything after the split (names,
 cleaning, typing, writing) is Spark expressions. Output goes out in Arrow
 batches of bounded size, so a large file never materialises whole.
 """
@@ -19,6 +18,7 @@ import zlib
 from collections.abc import Iterator
 from datetime import date
 from itertools import chain, islice
+from typing import NamedTuple
 
 import pyarrow as pa
 
@@ -35,8 +35,10 @@ def _codec(encoding: str) -> str:
     return "utf-8-sig" if name in ("utf-8", "utf8") else name
 
 
-def open_csv(content: bytes, encoding: str, where: str) -> tuple[list[str] | None, Iterator]:
+def open_csv(content: bytes, encoding: str, where: str,
+             before: int = 0) -> tuple[list[str] | None, Iterator]:
     """The header of CSV bytes, None without one, and an iterator over the data records.
+    ``before`` is how many records of the file come before them, for messages.
 
     Fields may have any length. Empty fields become None, blank lines are skipped and
     a short record is padded with None; a record with more fields than the header
@@ -48,7 +50,7 @@ def open_csv(content: bytes, encoding: str, where: str) -> tuple[list[str] | Non
     header = next(reader, None)
 
     def records() -> Iterator[list[str | None]]:
-        for number, row in enumerate(reader, start=1):
+        for number, row in enumerate(reader, start=before + 1):
             if len(row) > len(header):
                 raise ValueError(
                     f"{where}: record {number} has {len(row)} fields, header has {len(header)}")
@@ -76,16 +78,28 @@ def _batches(keys: list, key_types: list[pa.Field], rows: Iterator[tuple],
         yield pa.RecordBatch.from_arrays(arrays, schema=pa.schema([*key_types, *columns]))
 
 
-def _deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Keys, key types, header, records and a name for messages of each delivered file."""
+class _Part(NamedTuple):
+    """A delivered file, or one part of a large one."""
+
+    keys: list
+    types: list[pa.Field]
+    header: list[str]
+    records: Iterator[tuple[int, list]]
+    where: str
+    is_first: bool
+
+
+def _deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[_Part]:
+    """Delivered files with their records, numbered over all parts of a file from 1."""
     for batch in batches:
         types = [batch.schema.field(name) for name in DELIVERY_KEYS]
         for i in range(batch.num_rows):
             value = lambda name: batch.column(name)[i].as_py()
-            where = f"file {value('file_id')}"
-            header, records = open_csv(value("content"), value("encoding"), where)
+            where, before = f"file {value('file_id')}", value("before")
+            header, records = open_csv(value("content"), value("encoding"), where, before)
             if header is not None:
-                yield [value(name) for name in DELIVERY_KEYS], types, header, records, where
+                yield _Part([value(name) for name in DELIVERY_KEYS], types, header,
+                            enumerate(records, start=before + 1), where, value("part") == 0)
 
 
 HEADER = pa.field("header", pa.list_(pa.string()))
@@ -97,16 +111,17 @@ EXTRA = ("extra_names", "extra_values")
 
 def parse_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records of each delivered file as written, each with its file's header."""
-    for keys, types, header, records, _ in _deliveries(batches):
-        rows = ((n, header, record) for n, record in enumerate(records, start=1))
-        yield from _batches(keys, types, rows, [INDEX, HEADER, FIELDS])
+    for file in _deliveries(batches):
+        rows = ((n, file.header, record) for n, record in file.records)
+        yield from _batches(file.keys, file.types, rows, [INDEX, HEADER, FIELDS])
 
 
 def parse_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The raw header and safe names of each delivered file; its records are not read."""
-    for keys, types, header, _, where in _deliveries(batches):
-        yield from _batches(keys, types, iter([(header, safe_names(header, where))]),
-                            [HEADER, NAMES])
+    for file in _deliveries(batches):
+        if file.is_first:
+            names = safe_names(file.header, file.where)
+            yield from _batches(file.keys, file.types, iter([(file.header, names)]), [HEADER, NAMES])
 
 
 def parse_columns(wanted: list[str], dropped: str | None = None):
@@ -123,16 +138,16 @@ def parse_columns(wanted: list[str], dropped: str | None = None):
         columns += [pa.field(name, pa.list_(pa.string())) for name in EXTRA]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, types, header, records, where in _deliveries(batches):
-            names = safe_names(header, where)
+        for file in _deliveries(batches):
+            names = safe_names(file.header, file.where)
             places = [names.index(c) if c in names else len(names) for c in wanted]
             extra = sorted({*names} - {*wanted, dropped}) if dropped else []
             extra_places = [names.index(c) for c in extra]
             rows = ((n, None, *map([*record, None].__getitem__, places),
                      *([extra, [record[i] for i in extra_places]] if dropped else []))
-                    for n, record in enumerate(records, start=1))
-            first = (0, names, *[None] * (len(columns) - 2))
-            yield from _batches(keys, types, chain([first], rows), columns)
+                    for n, record in file.records)
+            first = [(0, names, *[None] * (len(columns) - 2))] if file.is_first else []
+            yield from _batches(file.keys, file.types, chain(first, rows), columns)
     return run
 
 

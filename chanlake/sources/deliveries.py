@@ -10,13 +10,15 @@ from __future__ import annotations
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chanlake.functions import clean_cell, to_double, to_int64
 from chanlake.operators.ranking import latest_per_key
 from chanlake.schemas import BRONZE_COLUMNS, BRONZE_TYPES, LOAD_DATE, NOTES
-from chanlake.sources import csv_records
+from chanlake.sources import csv_ranges, csv_records
 
 # The splitter travels with its tasks, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(csv_ranges)
 cloudpickle.register_pickle_by_value(csv_records)
 
 TEXT_COLUMNS = [*BRONZE_COLUMNS, NOTES]
@@ -68,8 +70,10 @@ def spread_files(files: DataFrame, *key: str) -> DataFrame:
 def _parsed(files: DataFrame, parser, columns: str) -> DataFrame:
     cols = files.select("file_id", "snapshot_date", "file_name", "arrived_at", "encoding",
                         "content")
+    parts = cols.mapInArrow(csv_ranges.cut_files, T.StructType(
+        [*cols.schema.fields, *T.StructType.fromDDL(csv_ranges.RANGE_DDL).fields]))
     # Members of one archive share its file_id.
-    return spread_files(cols, "file_id", "file_name").mapInArrow(parser, KEYS_DDL + columns)
+    return spread_files(parts, "file_id", "file_name", "part").mapInArrow(parser, KEYS_DDL + columns)
 
 
 def parse_files(files: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chanlake.schemas import LOAD_DATE
 from chanlake.sources.files import children, cleared, exists, move, staging_folder
@@ -43,26 +45,57 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/chanlake/{purpose}-{uuid.uuid4().hex}"
 
 
-def replace_table(df: DataFrame, path: str) -> DataFrame:
+def replace_table(df: DataFrame, path: str, key: str | None = None) -> DataFrame:
     """Write ``df`` as the whole table at ``path``, replacing what was there.
 
     The new rows are written beside the old table and moved in when they are complete. So a
     failed write leaves the old rows, and ``df`` may itself read the table at ``path``.
     Returns the table read back, so later steps start from stored rows rather than
     recomputing the lineage.
+
+    With ``key`` the rows are stored in buckets by that column, one for each shuffle
+    partition. Tables returned with the same key are joined on it without moving rows.
     """
     spark, schema = df.sparkSession, df.schema
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write = (lambda place: _write_buckets(df, place, key, buckets)) if key else df.write.parquet
     if exists(spark, path):
         with staging_folder(spark, path) as staged:
-            df.write.parquet(staged)
+            write(staged)
             cleared(spark, path)
             for part in children(spark, staged):
                 move(spark, part, f"{path}/{part.rsplit('/', 1)[1]}")
     else:
-        df.write.parquet(path)
+        write(path)
     # Spark may have listed the files of the table before.
     spark.catalog.refreshByPath(path)
-    return spark.read.schema(schema).parquet(path)
+    return _read_buckets(spark, path, schema, key, buckets) if key else \
+        spark.read.schema(schema).parquet(path)
+
+
+@contextmanager
+def _table_name(spark: SparkSession) -> Iterator[str]:
+    """A name in the session's catalog, which Spark needs to know a table's buckets. Only the
+    name goes at the end; the files stay."""
+    name = f"buckets_{uuid.uuid4().hex}"
+    yield name
+    spark.sql(f"DROP TABLE {name}")
+
+
+def _write_buckets(df: DataFrame, path: str, key: str, buckets: int) -> None:
+    with _table_name(df.sparkSession) as name:
+        df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).format(
+            "parquet").option("path", path).saveAsTable(name)
+
+
+def _read_buckets(spark: SparkSession, path: str, schema: StructType, key: str,
+                  buckets: int) -> DataFrame:
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    location = path.replace("'", "\\'")
+    with _table_name(spark) as name:
+        spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (`{key}`) SORTED BY "
+                  f"(`{key}`) INTO {buckets} BUCKETS LOCATION '{location}'")
+        return spark.table(name)
 
 
 def write_partitioned(df: DataFrame, path: str, column: str = LOAD_DATE) -> DataFrame:

@@ -99,6 +99,20 @@ def test_joins_with_names_that_differ_in_case(spark, tables):
     assert len(star) == 7
 
 
+def test_fact_and_channels_join_without_moving_rows(spark, tables):
+    folder, setting = tables(), "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "-1")
+    try:
+        joined = transform.join_on(spark, folder)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert set(picked(joined, "channel_name", "subscribers")) == {
+            ("ALPHA", 100), ("Beta", 50), ("Gamma", 0), ("Delta", 80), ("Echo", 70), ("Foxtrot", 20)}
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_marts_count_a_channel_for_every_spelling_of_its_country(spark, tables):
     folder = tables(INDIA)
     found = picked(transform.mart_country_performance(spark, folder).where(
