@@ -26,9 +26,12 @@ def to_int64(c: Column | str) -> Column:
     so integers above 2^53 stay exact. NaN, text that is not a number, and values
     outside the 64-bit range fail the job.
     """
-    c = _col(c)
-    converted = c.try_cast("decimal(38,0)").try_cast("bigint")
-    return _fail_unless(c, converted, "a 64-bit integer")
+    return _fail_unless(_col(c), int64_or_null(c), "a 64-bit integer")
+
+
+def int64_or_null(c: Column | str) -> Column:
+    """As ``to_int64``, with NULL for what it refuses."""
+    return _col(c).try_cast("decimal(38,0)").try_cast("bigint")
 
 
 def double_to_int64(c: Column | str) -> Column:
@@ -46,10 +49,14 @@ def double_to_int64(c: Column | str) -> Column:
 def to_double(c: Column | str) -> Column:
     """Parse a number literal as a double; other text, such as '12d' or 'Infinity', and
     numbers beyond a double's range fail the job."""
+    return _fail_unless(_col(c), double_or_null(c), "a number")
+
+
+def double_or_null(c: Column | str) -> Column:
+    """As ``to_double``, with NULL for what it refuses."""
     c = _col(c)
     value = F.when(F.trim(c).rlike(NUMBER_LITERAL), c.try_cast("double"))
-    finite = F.when(F.abs(value) < F.lit(float("inf")), value)
-    return _fail_unless(c, finite, "a number")
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def safe_divide(a: Column | str, b: Column | str) -> Column:

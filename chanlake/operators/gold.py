@@ -146,8 +146,8 @@ def mart_top_channels_by_country(
     )
 
 
-def _totals() -> dict:
-    """What both performance marts add up beside their means."""
+def channel_totals() -> dict:
+    """What the performance marts add up over channels, for ``group_with_means``."""
     return {"channel_count": (F.count(F.lit(1)), F.sum),
             "total_subscribers": (checked_sum("subscribers"), checked_sum),
             "total_video_views": (checked_sum("video_views"), checked_sum)}
@@ -159,7 +159,7 @@ def mart_country_performance(fact: DataFrame, dim_country: DataFrame) -> DataFra
     joined = fact.select("country_key", "subscribers", "video_views", "views_per_subscriber").join(
         countries, "country_key")
     grouped = group_with_means(joined, ["country", "country_code", "population"],
-                               {"avg_views_per_subscriber": "views_per_subscriber"}, _totals())
+                               {"avg_views_per_subscriber": "views_per_subscriber"}, channel_totals())
     return grouped.select(
         "country", "country_code", "population", "channel_count",
         "total_subscribers", "total_video_views",
@@ -176,7 +176,7 @@ def mart_category_performance(fact: DataFrame, dim_category: DataFrame) -> DataF
     return group_with_means(
         joined, ["category", "channel_type"],
         {"avg_subscribers": "subscribers", "avg_views_per_upload": "avg_views_per_upload"},
-        _totals()).select("category", "channel_type", "channel_count", "total_subscribers",
+        channel_totals()).select("category", "channel_type", "channel_count", "total_subscribers",
                        "total_video_views", "avg_subscribers", "avg_views_per_upload")
 
 

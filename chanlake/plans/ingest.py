@@ -22,12 +22,14 @@ from pyspark.sql import functions as F
 from chanlake.functions import blank_to_null as blank_cell_to_null
 from chanlake.functions import na_tokens_to_null as token_cell_to_null
 from chanlake.functions import is_integer_literal, is_number_literal
+from chanlake.operators import corrections
 from chanlake.operators.silver import best_rows_per_day, channel_key_text, stg_channel
 from chanlake.plans import transform
 from chanlake.schemas import BRONZE_COLUMNS, LOADED_BRONZE_TYPES, LOAD_DATE, NOTES, ddl
 from chanlake.sources import deliveries as dv
 from chanlake.sources.csv_files import CSV_READ_OPTIONS, read_csv, write_csv, write_csv_files
 from chanlake.sources.files import children, cleared, move, staging_folder
+from chanlake.sources.quarantine import account, sifted_files
 from chanlake.streaming import deliveries_stream
 from chanlake.sources.tables import (
     days_with_rows,
@@ -71,6 +73,15 @@ def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dv.delivery_summary(read_source_files(spark, tables_dir))
 
 
+def correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channels and cells that each corrected delivery changed against the one it replaced."""
+    files = read_source_files(spark, tables_dir)
+    pairs = replace_table(corrections.replacements(files), f"{work_folder(spark, 'corrections')}/pairs")
+    compared = files.join(pairs.select(F.explode(F.array("file_id", "replaced_file_id")).alias(
+        "file_id")), "file_id", "left_semi")
+    return corrections.correction_report(pairs, dv.records_of(dv.clean_files(compared)))
+
+
 # Raw scans and cell-level cleaning.
 
 def raw_cells(files: DataFrame) -> DataFrame:
@@ -225,6 +236,22 @@ def backfill_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_bronze_table(spark, path)
 
 
+def quarantine_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every current delivery, whatever it holds, and account for each.
+
+    Records that bronze can take go to ``bronze/channel_snapshots`` by day; the others, and
+    deliveries that cannot be read at all, to ``quarantine`` with their cells and the reason.
+    """
+    folder = work_folder(spark, "quarantine")
+    sifted = write_partitioned(
+        sifted_files(dv.current_deliveries(read_source_files(spark, tables_dir))), f"{folder}/sifted")
+    good = sifted.where("record_index > 0 and reason is null")
+    write_partitioned(dv.type_bronze(good), f"{folder}/{BRONZE}")
+    replace_table(sifted.where("reason is not null").select(
+        "file_id", LOAD_DATE, "file_name", "record_index", "raw", "reason"), f"{folder}/quarantine")
+    return account(sifted)
+
+
 def load_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bronze from every CSV member of all zip archives, by the day the member was changed."""
     path = f"{work_folder(spark, 'archives')}/{BRONZE}"

@@ -35,19 +35,25 @@ def _codec(encoding: str) -> str:
     return "utf-8-sig" if name in ("utf-8", "utf8") else name
 
 
+def open_lines(content: bytes, encoding: str) -> tuple[list[str] | None, Iterator[list[str]]]:
+    """The header of CSV bytes, None without one, and the lines after it. Fields may have any
+    length; quotes that do not close fail."""
+    csv.field_size_limit(sys.maxsize)
+    text = io.TextIOWrapper(io.BytesIO(content), _codec(encoding), newline="")
+    reader = csv.reader(text, strict=True)
+    return next(reader, None), reader
+
+
 def open_csv(content: bytes, encoding: str, where: str,
              before: int = 0) -> tuple[list[str] | None, Iterator]:
     """The header of CSV bytes, None without one, and an iterator over the data records.
     ``before`` is how many records of the file come before them, for messages.
 
-    Fields may have any length. Empty fields become None, blank lines are skipped and
+    Empty fields become None, blank lines are skipped and
     a short record is padded with None; a record with more fields than the header
     fails, naming ``where``.
     """
-    csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(io.BytesIO(content), _codec(encoding), newline="")
-    reader = csv.reader(text, strict=True)
-    header = next(reader, None)
+    header, reader = open_lines(content, encoding)
 
     def records() -> Iterator[list[str | None]]:
         for number, row in enumerate(reader, start=before + 1):
@@ -69,7 +75,7 @@ def safe_names(header: list[str], where: str) -> list[str]:
     return names
 
 
-def _batches(keys: list, key_types: list[pa.Field], rows: Iterator[tuple],
+def batches_of(keys: list, key_types: list[pa.Field], rows: Iterator[tuple],
              columns: list[pa.Field]) -> Iterator[pa.RecordBatch]:
     """Arrow batches of bounded size from one file's rows, its keys repeated."""
     while chunk := list(islice(rows, RECORDS_PER_BATCH)):
@@ -113,7 +119,7 @@ def parse_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Records of each delivered file as written, each with its file's header."""
     for file in _deliveries(batches):
         rows = ((n, file.header, record) for n, record in file.records)
-        yield from _batches(file.keys, file.types, rows, [INDEX, HEADER, FIELDS])
+        yield from batches_of(file.keys, file.types, rows, [INDEX, HEADER, FIELDS])
 
 
 def parse_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,7 +127,7 @@ def parse_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for file in _deliveries(batches):
         if file.is_first:
             names = safe_names(file.header, file.where)
-            yield from _batches(file.keys, file.types, iter([(file.header, names)]), [HEADER, NAMES])
+            yield from batches_of(file.keys, file.types, iter([(file.header, names)]), [HEADER, NAMES])
 
 
 def parse_columns(wanted: list[str], dropped: str | None = None):
@@ -147,7 +153,7 @@ def parse_columns(wanted: list[str], dropped: str | None = None):
                      *([extra, [record[i] for i in extra_places]] if dropped else []))
                     for n, record in file.records)
             first = [(0, names, *[None] * (len(columns) - 2))] if file.is_first else []
-            yield from _batches(file.keys, file.types, chain(first, rows), columns)
+            yield from batches_of(file.keys, file.types, chain(first, rows), columns)
     return run
 
 
@@ -212,4 +218,4 @@ def parse_members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             keys = [batch.column(c)[i].as_py() for c in ("archive_id", "member")]
             header, records = open_csv(data, "utf-8", "archive {} member {}".format(*keys))
             rows = ((n, header, r) for n, r in enumerate(records, start=1))
-            yield from _batches(keys, types, rows if header else iter([]), [INDEX, HEADER, FIELDS])
+            yield from batches_of(keys, types, rows if header else iter([]), [INDEX, HEADER, FIELDS])

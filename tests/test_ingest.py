@@ -335,11 +335,67 @@ def test_stream_keeps_current_deliveries_only(spark, scratch):
         assert n == 0 or spark.read.parquet(f"{state}/records").count() == 2
 
 
+def test_correction_report(spark, scratch):
+    head, other = "rank,youtuber,subscribers,category\n", "Subscribers,Youtuber,Rank,Notes\n"
+    _deliver(spark, scratch, [
+        (1, 1, "a.csv", head + "1,Ann,2006.0,Music\n2, Bo ,5,x\n3,Cy,1,\n4,,9,z\nN/A,Cy,2,y", 1),
+        (2, 1, "a.csv", other + "2006,ann,1,\n6,bo,2,new\n7,Dee,3,", 2),
+        (3, 1, "a.csv", other + "2006,ann,1,\n6,bo,2,new\n7,Dee,3,", 3),
+        (4, 1, "a.csv", other, 3), (5, 2, "a.csv", head + "1,Ann,1,", 9), (6, 1, "b.csv", head, 9)])
+    found = ingest.correction_report(spark, scratch)
+    assert sorted((r[:2] + r[4:] for r in map(tuple, found.collect())), key=str) == sorted([
+        (2, 1, "ann", "changed", "youtuber", "Ann", "ann"),
+        (2, 1, "ann", "changed", "category", "Music", None),
+        (2, 1, "bo", "changed", "youtuber", " Bo ", "bo"),
+        (2, 1, "bo", "changed", "subscribers", "5", "6"),
+        (2, 1, "bo", "changed", "category", "x", None), (2, 1, "bo", "changed", "notes", None, "new"),
+        (2, 1, "cy", "removed", None, None, None), (2, 1, "dee", "added", None, None, None),
+        *[(4, 3, c, "removed", None, None, None) for c in ("ann", "bo", "dee")]], key=str)
+    # Of two records of a channel, the one without a rank counts.
+    _deliver(spark, f"{scratch}/again", [(1, 1, "a.csv", head + "1,Cy,1,\nN/A,Cy,2,", 1),
+                                         (2, 1, "a.csv", head + "1,Cy,1,", 2)])
+    assert {r["column_name"]: (r["old_value"], r["new_value"]) for r in ingest.correction_report(
+        spark, f"{scratch}/again").collect()} == {"rank": (None, "1"), "subscribers": ("2", "1")}
+
+
+def test_quarantine_load(spark, scratch, monkeypatch):
+    """Deliveries that are broken on purpose, each in another way."""
+    head = "rank,youtuber,subscribers\n"
+    texts = [head + "1,Ann,5\n2,Bo\n\n3,Cy,12x\n4,Dee,1,extra\nnan,Eve,1e999", head, "", head + '1,"open',
+             "a b,a_b\n1,2", head + "1,Ann,5\n1,Ann,5", "\n1,2"]
+    files = _deliver(spark, scratch, [(i, 1, f"{i}.csv", t, 1) for i, t in enumerate(texts)])
+    broken = files.where("file_id = 1").selectExpr(
+        "9L AS file_id", "snapshot_date", "'9.csv' AS file_name", "encoding", "X'FF0A' AS content", "arrived_at")
+    files.unionByName(broken).write.parquet(f"{scratch}/all/source_files.parquet")
+    monkeypatch.setattr(ingest, "work_folder", lambda *_: f"{scratch}/work")
+    found = ingest.quarantine_load(spark, f"{scratch}/all").collect()
+    assert {r["file_id"]: tuple(r)[3:] for r in found} == {
+        0: (False, 5, 2, 3), 1: (False, 0, 0, 0), 5: (False, 2, 2, 0),
+        **{i: (True, None, None, None) for i in (2, 3, 4, 6, 9)}}
+    aside = spark.read.parquet(f"{scratch}/work/quarantine").collect()
+    assert {(r["file_id"], r["record_index"]) for r in aside} == {
+        (0, 3), (0, 4), (0, 5), (2, 0), (3, 0), (4, 0), (6, 0), (9, 0)}
+    assert next(r["raw"] for r in aside if r["record_index"] == 4) == ["4", "Dee", "1", "extra"]
+    loaded = ingest.read_bronze_table(spark, f"{scratch}/work/{ingest.BRONZE}").collect()
+    assert sorted((r["youtuber"], r["subscribers"]) for r in loaded if r["youtuber"] == "Ann") == [("Ann", 5)] * 3
+
+
+def test_quarantine_load_of_good_files_equals_a_backfill(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(ingest, "work_folder", lambda *_: f"{scratch}/work")
+    counts = ingest.quarantine_load(spark, small_dir).groupBy().sum(
+        "quarantined_count", "loaded_count").first()
+    loaded = rows_of(ingest.read_bronze_table(spark, f"{scratch}/work/{ingest.BRONZE}"))
+    monkeypatch.undo()
+    assert counts["sum(quarantined_count)"] == 0 and counts["sum(loaded_count)"] == len(loaded)
+    assert _bag(loaded) == _bag(rows_of(ingest.backfill_bronze(spark, small_dir)))
+
+
 def test_long_fields_and_clashing_headers_without_records(spark, scratch):
     _deliver(spark, scratch, [(1, 1, "a.csv", f'rank,youtuber\n1,"{"x" * 200_000}"', 1)])
     assert len(ingest.clean_snapshot(spark, scratch).first()["youtuber"]) == 200_000
     plan = ingest.dv.clean_files(ingest.read_source_files(spark, scratch))
-    assert plan._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    stages = re.findall(r"MapInArrow (\w+)", plan._jdf.queryExecution().executedPlan().toString())
+    assert stages == ["run", "cut_files"]  # cut once, parsed once
     _deliver(spark, f"{scratch}/clash", [(1, 1, "a.csv", "Video Views,video_views\n", 1)])
     with pytest.raises(Exception, match="normalise to one name"):
         ingest.clean_snapshot(spark, f"{scratch}/clash")

@@ -6,6 +6,8 @@ import datetime as dt
 
 import pytest
 
+from chanlake.operators import gold
+from chanlake.operators.silver import stg_channel as silver_rows
 from chanlake.plans import history, transform
 from chanlake.schemas import BRONZE_TYPES, LOAD_DATE
 
@@ -206,3 +208,33 @@ def test_channel_history(spark, tables):
     assert picked(found.where("channel = 'alpha'").orderBy("valid_from"), "category",
                   "day(valid_from)", "day(valid_to)") == [
         ("Music", 1, 3), ("Games", 3, 7), ("Music", 7, None)]
+
+
+def test_mart_history_equals_the_mart_of_every_day(spark, tables, small_dir):
+    more = [(3, 1, "ALPHA", "Music", "Music", "india", None, 5, 50.0, 2, 1100.0),
+            (5, 1, "Beta", "Music", "Music", None, "IN", 7, 0.0, 1, 1.0),
+            (6, 1, " ", "Music", "Music", "India", "IN", 11, 1.0, 1, 1.0)]
+    for folder in (tables(more=more), small_dir):
+        bronze = spark.read.parquet(f"{folder}/channel_snapshots.parquet")
+        found = history.country_mart_history(spark, folder)
+        days = sorted({r[0] for r in found.select("as_of_date").collect()})
+        for day in (days[0], days[len(days) // 2], days[-1]):
+            silver = silver_rows(bronze.where(bronze[LOAD_DATE] <= day))
+            mart = gold.mart_country_performance(gold.fact_channel_metrics(silver), gold.dim_country(silver))
+            then = found.where(found["as_of_date"] == day).drop("as_of_date")
+            assert sorted(then.collect(), key=str) == sorted(mart.collect(), key=str)
+
+
+def test_daily_fact_names_the_period_of_each_day(spark, tables):
+    more = [(3, 1, "ALPHA", "Games", "Music", "India", "IN", 8, 4.0, 2, 1.0),
+            (3, 1, "alpha", "Games", "Music", "India", "IN", 6, 9.0, 9, 1.0),
+            (5, 1, "Alpha", " Games", "Music", "India", "IN", 0, 5.0, 0, 1.0),
+            (7, 1, "Alpha", "Music", "Music", "India", "IN", 1, 1.0, 1, 1.0)]
+    folder = tables(more=more)
+    daily = history.fact_channel_daily(spark, folder)
+    assert picked(daily.where("channel = 'alpha'").orderBy(LOAD_DATE), "day(load_date)",
+                  "day(valid_from)", "subscribers", "views_per_subscriber", "avg_views_per_upload") == [
+        (1, 1, 90, 10.0, 100.0), (2, 1, 100, 10.0, 100.0), (3, 3, 8, 0.5, 2.0), (5, 3, 0, None, None),
+        (7, 7, 1, 1.0, 1.0)]
+    periods = history.channel_history(spark, folder)
+    assert daily.join(periods, ["channel", "valid_from"]).count() == daily.count() == 10
