@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chanlake.llm.stored import map_rows
+from chanlake.llm.stored import map_rows, small_batches
 from chanlake.sources.tables import read_table
 
 SPACE = "▁"
@@ -111,7 +111,7 @@ def pieces(model: str) -> Pieces:
 def _encode(model: str, text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = pieces(model).encode
-        for batch in batches:
+        for batch in small_batches(batches):
             doc = batch.column(0)
             found = [np.array(encode(t.as_py()), np.int32) for t in pc.fill_null(doc.field(text), "")]
             offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
@@ -123,7 +123,7 @@ def _encode(model: str, text: str):
 def _decode(model: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = pieces(model).decode
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column(0).field("ids")
             texts = [decode(i.values.to_numpy()) if i.is_valid else None for i in ids]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())],

@@ -36,6 +36,13 @@ def map_rows(docs: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator
                                                *T.StructType.fromDDL(ddl).fields]))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices, for functions whose results take much memory while they form."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str],
                  least_bytes: int) -> Iterator[pa.Table]:
     """Rows sorted by the number columns ``keys`` in blocks that split no group.
