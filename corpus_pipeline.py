@@ -2,7 +2,7 @@
 
 Each stage takes the documents that the one before it kept and returns those it keeps,
 with the same columns; the last one returns packed pieces. ``run`` stores the result of
-every stage, so a failed stage can start again from the one before it.
+every stage, so no stage works out again what the ones before it did.
 """
 
 from __future__ import annotations
