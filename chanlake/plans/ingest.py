@@ -75,11 +75,13 @@ def delivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def correction_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channels and cells that each corrected delivery changed against the one it replaced."""
-    files = read_source_files(spark, tables_dir)
-    pairs = replace_table(corrections.replacements(files), f"{work_folder(spark, 'corrections')}/pairs")
+    files, folder = read_source_files(spark, tables_dir), work_folder(spark, "corrections")
+    pairs = replace_table(corrections.replacements(files), f"{folder}/pairs")
     compared = files.join(pairs.select(F.explode(F.array("file_id", "replaced_file_id")).alias(
         "file_id")), "file_id", "left_semi")
-    return corrections.correction_report(pairs, dv.records_of(dv.clean_files(compared)))
+    # Each delivery can be compared twice, as the new one and as the old one, but is parsed once.
+    cleaned = write_partitioned(dv.clean_files(compared), f"{folder}/cleaned")
+    return corrections.correction_report(pairs, dv.records_of(cleaned))
 
 
 # Raw scans and cell-level cleaning.
