@@ -9,12 +9,26 @@ from chanlake.functions import clean_text
 from chanlake.operators.means import group_with_means
 from chanlake.schemas import BRONZE_TYPES, LOAD_DATE
 
+# Rows whose different values one task counts at once.
+TASK_ROWS = 250_000
+
+
+def by_day(bronze: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+    """``bronze`` dealt to tasks of about ``task_rows`` rows, each with rows of few days.
+
+    A day that is larger takes several tasks: rows of a day are ordered by a hash.
+    """
+    tasks = -(-bronze.count() // task_rows)
+    return bronze.repartitionByRange(
+        tasks, LOAD_DATE, F.xxhash64(*bronze.columns)) if tasks > 1 else bronze
+
 
 def profile_columns(bronze: DataFrame) -> DataFrame:
     """Per load day and column: rows, missing and distinct values, smallest, largest and mean.
 
     A value is missing if it is NULL, NaN or blank text. Equal values of a day are counted
-    first, within each task, so a value that fills a column is moved once a task.
+    first, within each task, so a value that fills a column is moved once a task. Tasks are
+    bounded in rows, and so is the memory that their counts take.
     """
     cells = []
     for name, kind in BRONZE_TYPES:
@@ -27,7 +41,7 @@ def profile_columns(bronze: DataFrame) -> DataFrame:
             key = value.cast("string")
         cells.append(F.struct(F.lit(name).alias("column_name"), key.alias("value"),
                               F.lit(kind != "string").alias("is_number")))
-    counted = bronze.select(LOAD_DATE, F.inline(F.array(*cells))).groupBy(
+    counted = by_day(bronze).select(LOAD_DATE, F.inline(F.array(*cells))).groupBy(
         LOAD_DATE, "column_name", "value", "is_number").agg(F.count(F.lit(1)).alias("n"))
     number = F.when(F.col("is_number"), F.col("value")).cast("double")
     values = counted.withColumn("number", number).withColumn("total", F.col("number") * F.col("n"))

@@ -7,6 +7,7 @@ import math
 import pytest
 
 from chanlake.functions import UNICODE_WHITESPACE
+from chanlake.operators.profile import by_day
 from chanlake.plans import history
 from chanlake.schemas import BRONZE_TYPES
 
@@ -36,3 +37,13 @@ def test_profile_matches_a_plain_count(spark, odd_dir, scratch):
         else:
             assert (r["min_value"], r["max_value"]) == (min(there), max(there))
             assert r["mean_value"] == pytest.approx(math.fsum(there) / len(there), rel=1e-12)
+
+
+def test_a_task_profiles_a_bounded_number_of_rows_of_few_days(spark, small_dir):
+    bronze = spark.read.parquet(f"{small_dir}/channel_snapshots.parquet").coalesce(1)
+    rows = bronze.count()
+    tasks = by_day(bronze, rows // 20).selectExpr("spark_partition_id() AS task", "load_date") \
+        .groupBy("task").agg({"*": "count", "load_date": "max"}).collect()
+    assert sum(r["count(1)"] for r in tasks) == rows
+    assert max(r["count(1)"] for r in tasks) < rows // 5
+    assert len({r["max(load_date)"] for r in tasks}) > 10
