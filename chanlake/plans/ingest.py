@@ -55,6 +55,9 @@ LANDED_DDL = ("file_name string, record_index bigint, "
 CLEANED_DDL = ("record_index bigint, " + ", ".join(f"`{c}` string" for c in CLEANED_TEXT)
                + f", {LOAD_DATE} date, file_id bigint")
 
+# Rows of one day that a task takes when best rows are stored.
+PART_ROWS = 250_000
+
 DEFAULT_FIRST_DAY = date(2024, 3, 1)
 DEFAULT_LAST_DAY = date(2024, 3, 31)
 
@@ -320,6 +323,13 @@ def replace_delivered_days(files: DataFrame, bronze_path: str, folder: str) -> D
     return records
 
 
+def store_best_rows(bronze: DataFrame, best_path: str) -> DataFrame:
+    """Store each day's best row per channel by day, moving every row only once."""
+    largest = bronze.groupBy(LOAD_DATE).count().agg(F.max("count")).first()[0] or 0
+    return write_partitioned(best_rows_per_day(bronze, 1 + largest // PART_ROWS), best_path,
+                             gathered=True)
+
+
 def merge_deliveries(files: DataFrame, bronze_path: str, best_path: str, silver_path: str,
                      folder: str) -> DataFrame:
     """Replace the days of ``files`` in bronze and merge the change into stored silver.
@@ -347,7 +357,7 @@ def merge_deliveries(files: DataFrame, bronze_path: str, best_path: str, silver_
 def merge_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored silver of the bronze history, brought up to date with all deliveries."""
     folder, path = _stored_history(spark, tables_dir, "merge")
-    best = write_partitioned(best_rows_per_day(read_bronze_table(spark, path)), f"{folder}/best")
+    best = store_best_rows(read_bronze_table(spark, path), f"{folder}/best")
     transform.write_silver(best, folder)
     return merge_deliveries(read_source_files(spark, tables_dir), path, f"{folder}/best",
                             f"{folder}/silver/stg_channel", folder)

@@ -464,6 +464,19 @@ def test_merge_silver_equals_a_rebuild(spark, small_dir, odd_dir):
         assert same_rows(rows_of(ingest.merge_silver(spark, tables_dir)), rows_of(rebuilt))
 
 
+def test_best_rows_are_stored_by_day_after_one_shuffle(spark, small_dir, scratch):
+    bronze = spark.read.parquet(f"{small_dir}/channel_snapshots.parquet")
+    for parts in (1, 3):
+        best = ingest.best_rows_per_day(bronze, parts)
+        plan = best._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange ") == 1
+        assert same_rows(rows_of(best), rows_of(ingest.best_rows_per_day(bronze)))
+    stored = ingest.store_best_rows(bronze, f"{scratch}/best").select(*bronze.columns)
+    assert same_rows(rows_of(stored), rows_of(ingest.best_rows_per_day(bronze)))
+    assert all(len(list(day.glob("*.parquet"))) == 1
+               for day in pathlib.Path(scratch, "best").glob("load_date=*"))
+
+
 def test_merging_again_changes_nothing_and_lost_channels_go(spark, scratch):
     head = "rank,youtuber,subscribers\n"
     old = _deliver(spark, f"{scratch}/old", [(1, 1, "a.csv", head + "1,Ann,5\n2,Bo,6", 1),
