@@ -464,8 +464,12 @@ def test_merge_silver_equals_a_rebuild(spark, small_dir, odd_dir):
         assert same_rows(rows_of(ingest.merge_silver(spark, tables_dir)), rows_of(rebuilt))
 
 
-def test_best_rows_are_stored_by_day_after_one_shuffle(spark, small_dir, scratch):
-    bronze = spark.read.parquet(f"{small_dir}/channel_snapshots.parquet")
+def test_best_rows_are_stored_by_day_after_one_shuffle(spark, scratch):
+    """Made-up files of three days, in which names repeat."""
+    lines = "".join(f"{i},{'Ann' if i % 3 else f'Bo{i % 7}'},{i * 5}\n" for i in range(60))
+    files = _deliver(spark, f"{scratch}/files", [
+        (day, day, "a.csv", f"rank,youtuber,subscribers\n{lines},,\n9, ann ,1", 1) for day in (1, 2, 3)])
+    bronze = ingest.backfill(files, f"{scratch}/bronze")
     for parts in (1, 3):
         best = ingest.best_rows_per_day(bronze, parts)
         plan = best._jdf.queryExecution().executedPlan().toString()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from chanlake.functions import UNICODE_WHITESPACE
 from chanlake.operators.profile import by_day
@@ -39,11 +40,10 @@ def test_profile_matches_a_plain_count(spark, odd_dir, scratch):
             assert r["mean_value"] == pytest.approx(math.fsum(there) / len(there), rel=1e-12)
 
 
-def test_a_task_profiles_a_bounded_number_of_rows_of_few_days(spark, small_dir):
-    bronze = spark.read.parquet(f"{small_dir}/channel_snapshots.parquet").coalesce(1)
-    rows = bronze.count()
-    tasks = by_day(bronze, rows // 20).selectExpr("spark_partition_id() AS task", "load_date") \
-        .groupBy("task").agg({"*": "count", "load_date": "max"}).collect()
-    assert sum(r["count(1)"] for r in tasks) == rows
-    assert max(r["count(1)"] for r in tasks) < rows // 5
-    assert len({r["max(load_date)"] for r in tasks}) > 10
+def test_a_task_profiles_a_bounded_number_of_rows_of_few_days(spark):
+    bronze = spark.range(0, 4000, 1, 1).selectExpr(
+        "id AS rank", "date_add(DATE'2024-01-01', int(id % 20)) AS load_date")
+    tasks = by_day(bronze, 200).selectExpr("spark_partition_id() AS task", "load_date").groupBy(
+        "task").agg(F.count("*").alias("n"), F.count_distinct("load_date").alias("days")).collect()
+    assert sum(r["n"] for r in tasks) == 4000
+    assert max(r["n"] for r in tasks) < 800 and max(r["days"] for r in tasks) < 6
