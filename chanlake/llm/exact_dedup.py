@@ -156,8 +156,10 @@ def group_copies(docs: DataFrame, text: str = "text", key: str = "doc_id",
 def drop_copies(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns unchanged."""
     rows, groups = group_copies(docs, text, key)
-    kept = groups.where("leader = keep_row").select(F.col("leader").alias("row"))
-    return rows.where("row = leader").join(kept, "row", "left_semi").select("doc.*")
+    # Only the ids of the few leaders that go meet the texts, which so need not be moved.
+    dropped = stored(groups.where("leader <> keep_row").select(F.col("leader").alias("row")),
+                     "exact-copies")
+    return rows.where("row = leader").join(dropped, "row", "left_anti").select("doc.*")
 
 
 def exact_copies_table(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,19 +17,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlake.llm.components import components
 from chanlake.llm.gray_index import gray_rank, link_forest
+from chanlake.llm.short_hashes import xxh64_slices
 from chanlake.llm.stored import map_rows, stored
 from chanlake.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
+# Text whose shingles are hashed together.
+SLICE_BYTES = 1 << 18
 # Distinct fingerprints searched together, and the most that one bucket may add to them.
 GROUP_CODES = 4096
 BUCKET_CODES = 16384
@@ -38,26 +40,55 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 LANES = np.uint64(0x0101010101010101)
 
 
-def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
-    """SimHash of UTF-8 text: A-Z lowered, words split at ASCII white space.
+def fingerprints(texts: list[bytes], words: int = SHINGLE_WORDS) -> np.ndarray:
+    """SimHash of each UTF-8 text: A-Z lowered, words split at ASCII white space.
 
     Shingles count as often as they occur. A text of fewer words than a shingle is one
     shingle; a text without words has fingerprint 0.
     """
-    tokens = text.translate(LOWER).split()
-    if not tokens:
-        return 0
-    runs = zip(*(tokens[i:] for i in range(words))) if len(tokens) >= words else [tokens]
-    digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(b" ".join(run), HASH_SEED) for run in runs], np.uint64)
+    plain = [b" ".join(t.translate(LOWER).split()) for t in texts]
+    codes = np.zeros(len(texts), np.uint64)
+    filled = np.flatnonzero([len(p) > 0 for p in plain])
+    if not len(filled):
+        return codes
+    data = b" ".join(plain[i] for i in filled)
+    spaces = np.flatnonzero(np.frombuffer(data, np.uint8) == ord(" "))
+    starts, ends = np.append(0, spaces + 1), np.append(spaces, len(data))
+    tokens = np.array([plain[i].count(b" ") + 1 for i in filled])
+    runs = np.maximum(1, tokens - words + 1)
+    word, run = np.cumsum(tokens) - tokens, np.cumsum(runs) - runs
+    first = np.arange(runs.sum()) + np.repeat(word - run, runs)
+    last = np.minimum(first + words - 1, np.repeat(word + tokens - 1, runs))
+    hashes = xxh64_slices(data, starts[first], ends[last], HASH_SEED)
     # Counts per bit: eight one-byte lanes at a time, added up before a lane can overflow.
-    starts = np.arange(0, len(hashes), 255)
-    counts = np.empty((8, 8), np.int64)
+    parts = -(-runs // 255)
+    part = np.cumsum(parts) - parts
+    cuts = np.repeat(run - 255 * part, parts) + 255 * np.arange(parts.sum())
+    counts = np.empty((len(filled), 8, 8), np.int64)
     for bit in range(8):
-        sums = np.add.reduceat((hashes >> np.uint64(bit)) & LANES, starts)
-        counts[:, bit] = sums.view(np.uint8).reshape(-1, 8).sum(axis=0, dtype=np.int64)
-    return int(np.packbits((2 * counts > len(hashes)).ravel(), bitorder="little")
-               .view(np.uint64)[0])
+        sums = np.add.reduceat((hashes >> np.uint64(bit)) & LANES, cuts)
+        counts[:, :, bit] = np.add.reduceat(sums.view(np.uint8).reshape(-1, 8), part, axis=0,
+                                            dtype=np.int64)
+    codes[filled] = np.packbits((2 * counts > runs[:, None, None]).reshape(-1, 64), axis=1,
+                                bitorder="little").view(np.uint64).ravel()
+    return codes
+
+
+def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
+    """SimHash of one text."""
+    return int(fingerprints([text], words)[0])
+
+
+def _slices(texts: pa.Array) -> Iterator[list[bytes]]:
+    """``texts`` in order, in lists of about ``SLICE_BYTES``."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text.as_py())
+        size += len(held[-1])
+        if size >= SLICE_BYTES:
+            yield held
+            held, size = [], 0
+    yield held
 
 
 def _fingerprints(text: str, words: int):
@@ -66,7 +97,7 @@ def _fingerprints(text: str, words: int):
         for batch in batches:
             doc = batch.column(0)
             texts = pc.fill_null(doc.field(text), "").cast(pa.binary())
-            codes = np.array([fingerprint(t.as_py(), words) for t in texts], np.uint64)
+            codes = np.concatenate([fingerprints(held, words) for held in _slices(texts)])
             rows = np.arange(next_row, next_row + batch.num_rows)
             next_row += batch.num_rows
             yield pa.RecordBatch.from_arrays(
@@ -169,7 +200,9 @@ def drop_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id",
     id_ = F.col("doc").getField(key)
     kept = _with_root(rows.select("row", "code", id_.alias("key")), roots).groupBy("root").agg(
         F.min(F.struct(F.col("key").isNull(), "key", "row")).alias("first")).select("first.row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    # Only the ids of the few rows that go meet the texts, which so need not be moved.
+    dropped = stored(rows.select("row").join(kept, "row", "left_anti"), "near-copies")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def near_copies_table(spark: SparkSession, tables_dir: str) -> DataFrame:

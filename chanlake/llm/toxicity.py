@@ -50,13 +50,19 @@ SWAP_PENALTY = 1.0
 L1 = 5e-4
 STEPS = 300
 TOXIC_SCORE = 0.7
+# Words that a task remembers while it scores.
+SEEN_WORDS = 400_000
 
 
 @lru_cache(maxsize=200_000)
+def start_features(start: str) -> tuple[int, ...]:
+    """Hashed features of the beginnings of a word, given as far as the longest of them."""
+    return tuple(crc32(f"{start[:n]}-".encode()) % FEATURES for n in PREFIXES if n <= len(start))
+
+
 def word_features(word: str) -> tuple[int, ...]:
     """Hashed features of one lower-case word: itself and its beginnings."""
-    beginnings = [word[:n] + "-" for n in PREFIXES if n <= len(word)]
-    return tuple(crc32(f.encode()) % FEATURES for f in [word, *beginnings])
+    return crc32(word.encode()) % FEATURES, *start_features(word[:PREFIXES[-1]])
 
 
 def features(words: set[str]) -> np.ndarray:
@@ -164,15 +170,22 @@ def _scores(weights: dict[int | None, float], text: str):
     constant = weights[None]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        @lru_cache(maxsize=400_000)
-        def telling(word: str) -> tuple[int, ...]:
-            return tuple(f for f in word_features(word) if f in weights)
-
+        # Most words have no weight: they are looked up once, then passed over as a set.
+        seen: set[str] = set()
+        telling: dict[str, list[int]] = {}
         for batch in batches:
             doc = batch.column(0)
             sums = []
             for value in pc.fill_null(doc.field(text), ""):
-                found = {f for w in set(WORD.findall(value.as_py().lower())) for f in telling(w)}
+                words = set(WORD.findall(value.as_py().lower()))
+                if len(seen) > SEEN_WORDS:
+                    seen.clear()
+                    telling.clear()
+                for word in words - seen:
+                    if weighted := [f for f in word_features(word) if f in weights]:
+                        telling[word] = weighted
+                seen |= words
+                found = {f for w in words if w in telling for f in telling[w]}
                 sums.append(constant + sum(weights[f] for f in sorted(found)))
             score = 1 / (1 + np.exp(-np.clip(np.array(sums, float), -50, 50)))
             yield pa.RecordBatch.from_arrays([doc, pa.array(score)], ["doc", "score"])

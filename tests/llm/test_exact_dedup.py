@@ -56,3 +56,8 @@ def test_dropping_copies_keeps_columns_and_one_row_each(make_docs):
 
 def test_empty_table(make_docs):
     assert ed.drop_copies(make_docs([])).count() == 0
+
+
+def test_texts_are_not_moved_to_drop_few_copies(make_docs, capsys):
+    ed.drop_copies(make_docs([(i, "text %d" % (i % 90)) for i in range(100)])).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out

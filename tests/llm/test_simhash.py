@@ -48,6 +48,8 @@ def test_fingerprints_match_their_definition():
         " ".join(chance.choices("abcdefg", k=n)) for n in (3, 4, 50, 700)]
     for text in texts:
         assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
+    assert simhash.fingerprints([t.encode() for t in texts]).tolist() == [
+        plain_fingerprint(t) for t in texts]
 
 
 def test_index_finds_exactly_the_near_pairs():
@@ -86,3 +88,9 @@ def test_one_row_of_each_group_stays(make_docs):
     assert kept.schema == docs.schema
     assert sorted(r["doc_id"] for r in kept.collect()) == [3, 5, 6]
     assert simhash.drop_near_copies(make_docs([])).count() == 0
+
+
+def test_texts_are_not_moved_to_drop_few_near_copies(make_docs, capsys):
+    base = " ".join("w%d" % i for i in range(400))
+    simhash.drop_near_copies(make_docs([(1, base), (2, base + " more"), (3, "other")])).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
