@@ -32,8 +32,10 @@ TABLE_BYTES = 32 << 20
 BITS_PER_SPLIT = 4
 
 LEADER_FIELDS = [("row", pa.int64()), ("leader", pa.int64()), ("hash", pa.int64()),
-                 ("chars", pa.int64()), ("copies", pa.int64()), ("text_sha256", pa.string())]
-LEADER_DDL = "row long, leader long, hash long, chars long, copies long, text_sha256 string"
+                 ("chars", pa.int64()), ("bytes", pa.int64()), ("copies", pa.int64()),
+                 ("text_sha256", pa.string())]
+LEADER_DDL = ("row long, leader long, hash long, chars long, bytes long, copies long, "
+              "text_sha256 string")
 
 
 def _better(a: tuple, b: tuple) -> bool:
@@ -51,6 +53,7 @@ def _batch_tables(text: str, key: str):
             doc = batch.column(0)
             texts = pc.fill_null(doc.field(text), "")
             chars = pc.utf8_length(texts).to_pylist()
+            sizes = pc.binary_length(texts).to_pylist()
             keys = doc.field(key).to_pylist()
             best: dict[bytes, tuple] = {}
             copies: dict[bytes, int] = {}
@@ -65,7 +68,7 @@ def _batch_tables(text: str, key: str):
             digests = {c: hashlib.sha256(c) for c in best}
             rows = [(next_row + i, best[c][2],
                      int.from_bytes(digests[c].digest()[:8], "big", signed=True),
-                     chars[i], copies[c], digests[c].hexdigest())
+                     chars[i], sizes[i], copies[c], digests[c].hexdigest())
                     for i, c in enumerate(contents)]
             columns = [pa.array(v, t) for v, (_, t) in
                        zip(zip(*rows), LEADER_FIELDS)] if rows else \
@@ -140,10 +143,10 @@ def group_copies(docs: DataFrame, text: str = "text", key: str = "doc_id",
     are equal to each other. An empty table gives empty results.
     """
     rows = stored(map_rows(docs, _batch_tables(text, key), LEADER_DDL), "exact-rows")
-    content = F.coalesce(F.col("doc").getField(text), F.lit(""))
     leaders = rows.where("row = leader").select(
-        "row", "hash", "chars", "copies", F.col("doc").getField(key).cast("long").alias("key"),
-        F.octet_length(content).alias("bytes"), content.alias("text"))
+        "row", "hash", "chars", "bytes", "copies",
+        F.col("doc").getField(key).cast("long").alias("key"),
+        F.coalesce(F.col("doc").getField(text), F.lit("")).alias("text"))
     groups = [bucketed.groupBy("bucket").applyInArrow(
         _bucket_table, "leader long, keep_row long, keep_key long, group_size long")
         for bucketed in _buckets(leaders, table_bytes)]
